@@ -82,6 +82,6 @@ def back_to_friday(col: Column) -> Column:
 def period_bounds(col: Column) -> tuple[Column, Column]:
     """Start and end dates of a 'YYYY-MM-DD to YYYY-MM-DD' trading-week label."""
     pattern = r"^\s*(\d{4}-\d{2}-\d{2})\s+to\s+(\d{4}-\d{2}-\d{2})\s*$"
-    start = F.try_to_date(F.nullif(F.regexp_extract(col, pattern, 1), F.lit("")), F.lit(DATE_FORMAT))
-    end = F.try_to_date(F.nullif(F.regexp_extract(col, pattern, 2), F.lit("")), F.lit(DATE_FORMAT))
+    start = F.try_to_date(F.nullif(F.regexp_extract(col, pattern, 1), F.lit("")), DATE_FORMAT)
+    end = F.try_to_date(F.nullif(F.regexp_extract(col, pattern, 2), F.lit("")), DATE_FORMAT)
     return start, end

@@ -64,6 +64,18 @@ def export_csv_archive(df: DataFrame, root: str, date_column: str) -> None:
     )
 
 
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the target does not hold yet (all rows for a new target).
+
+    A Spark write commits as one job, so a batch is either fully in the target
+    or not at all; running the same batch again therefore appends nothing.
+    """
+    target = read_table_or_none(spark, path)
+    if target is not None:
+        rows = rows.join(target.select(key).distinct(), key, "left_anti")
+    append_table(rows, path)
+
+
 def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when it does not exist or holds no data files."""
     if not has_data_files(spark, path):

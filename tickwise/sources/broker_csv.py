@@ -13,7 +13,7 @@ from tickwise.sources.files import first_line, list_files
 
 TEXT_COLUMNS = ["broker", "type", "symbol", "period_range", "scraped_at"]
 CSV_COLUMNS = ["broker", "quantity", "type", "symbol", "period_range", "scraped_at", "file_date"]
-FILE_DATE = r"(\d{4}-\d{2}-\d{2})\.csv$"
+FILE_DATE = r"(\d{4}-\d{2}-\d{2})[^/]*\.csv$"
 
 
 def normalise_header(name: str) -> str:
