@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import PRICE_TYPE, exact_mean, safe_ratio
+from tickwise.functions.sql import exact_mean_sql, rounded_ratio_sql
+from tickwise.operators.quotes import QUOTE_HISTORY_SQL, QUOTE_SNAPSHOT_SQL
 from tickwise.operators.ranking import symbol_tiebreak, top_k, top_k_per_group, two_sided
 
 
@@ -150,3 +152,113 @@ def companies_outside_ordinary_market(companies: DataFrame, snapshot: DataFrame)
     return companies_not_traded(companies, snapshot).select(
         "company_id", "source_company_id", "company_name", "stock_symbol", "sector_id", "sector_name"
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+
+def _over_snapshot(select: str) -> str:
+    return f"WITH snapshot AS ({QUOTE_SNAPSHOT_SQL})\n{select}"
+
+
+def _over_history(select: str) -> str:
+    return f"WITH history AS ({QUOTE_HISTORY_SQL})\n{select}"
+
+
+_TIES_SQL = "stock_symbol ASC NULLS LAST, company_name ASC NULLS LAST, stock_date_key ASC"
+
+
+def _summary_sql(table: str) -> str:
+    return f"""
+SELECT trade_date,
+  count(DISTINCT stock_symbol) AS total_stocks,
+  CAST(coalesce(sum(volume), 0) AS BIGINT) AS total_volume,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,4)) AS total_amount,
+  {exact_mean_sql('percent_change', 4, 6)} AS avg_return,
+  count_if(percent_change > 0) AS gainers,
+  count_if(percent_change < 0) AS losers
+FROM {table} GROUP BY trade_date
+"""
+
+
+def _top_sql(table: str, cols: str, value: str, n: int = 10) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT {cols},
+    CAST(row_number() OVER (ORDER BY {value} DESC, {_TIES_SQL}) AS INTEGER) AS rank
+  FROM {table} WHERE {value} IS NOT NULL
+) WHERE rank <= {n}
+"""
+
+
+DAILY_MARKET_SUMMARY_SQL = _over_snapshot(_summary_sql("snapshot"))
+DAILY_MARKET_SUMMARY_SERIES_SQL = _over_history(_summary_sql("history"))
+
+DAILY_TOP_TURNOVER_SQL = _over_snapshot(
+    _top_sql(
+        "snapshot",
+        "stock_symbol, company_name, trade_date, amount, closing_price, percent_change, difference_rs AS change_rs",
+        "amount",
+    )
+)
+
+DAILY_TOP_VOLUME_SQL = _over_snapshot(
+    _top_sql(
+        "snapshot",
+        "stock_symbol, company_name, trade_date, volume, closing_price, percent_change, difference_rs AS change_rs",
+        "volume",
+    )
+)
+
+_VOLATILITY_ROWS_SQL = f"""
+SELECT *, CAST(max_price - min_price AS DECIMAL(18,4)) AS true_range,
+  CASE WHEN previous_closing <> 0 THEN CAST(max_price - min_price AS DOUBLE) * 100 / CAST(previous_closing AS DOUBLE) END AS _v,
+  {rounded_ratio_sql('(max_price - min_price) * 1000000', 'previous_closing * 10000', 4)} AS _v4
+FROM {{table}} WHERE max_price IS NOT NULL AND min_price IS NOT NULL
+"""
+
+DAILY_MOST_VOLATILE_SQL = _over_snapshot(f"""
+SELECT stock_symbol, company_name, trade_date, max_price, min_price, true_range,
+  _v4 AS volatility_pct, percent_change, volume, rank
+FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY _v DESC NULLS LAST, {_TIES_SQL}) AS INTEGER) AS rank
+  FROM ({_VOLATILITY_ROWS_SQL.format(table='snapshot')})
+) WHERE rank <= 10
+""")
+
+_MOVER_SQL = (
+    "stock_symbol, company_name, trade_date, previous_closing, closing_price, percent_change, "
+    "difference_rs AS change_rs, volume"
+)
+
+DAILY_GAINERS_LOSERS_SQL = _over_snapshot(f"""
+, day AS (SELECT * FROM snapshot WHERE trade_date = (SELECT max(trade_date) FROM snapshot) AND percent_change IS NOT NULL)
+SELECT * FROM (
+  SELECT {_MOVER_SQL}, CAST(row_number() OVER (ORDER BY percent_change DESC, {_TIES_SQL}) AS INTEGER) AS rank, 'gainer' AS side FROM day
+) WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT {_MOVER_SQL}, CAST(row_number() OVER (ORDER BY percent_change ASC, {_TIES_SQL}) AS INTEGER) AS rank, 'loser' AS side FROM day
+) WHERE rank <= 10
+""").replace("\n\n, day AS", "\n, day AS").replace(")\n, day AS", "),\nday AS")
+
+DAILY_TOP_TURNOVER_SERIES_SQL = _over_history(f"""
+SELECT trade_date, rank, stock_symbol, company_name, amount, closing_price, percent_change, change_rs FROM (
+  SELECT *, difference_rs AS change_rs,
+    CAST(row_number() OVER (PARTITION BY trade_date ORDER BY amount DESC, {_TIES_SQL}) AS INTEGER) AS rank
+  FROM history WHERE amount IS NOT NULL
+) WHERE rank <= 10
+""")
+
+DAILY_GAINERS_LOSERS_SERIES_SQL = _over_history(f"""
+SELECT trade_date, side, rank, stock_symbol, company_name, previous_closing, closing_price, percent_change, change_rs, volume FROM (
+  SELECT *, difference_rs AS change_rs, 'gainer' AS side,
+    CAST(row_number() OVER (PARTITION BY trade_date ORDER BY percent_change DESC, {_TIES_SQL}) AS INTEGER) AS rank
+  FROM history WHERE percent_change IS NOT NULL
+) WHERE rank <= 10
+UNION ALL
+SELECT trade_date, side, rank, stock_symbol, company_name, previous_closing, closing_price, percent_change, change_rs, volume FROM (
+  SELECT *, difference_rs AS change_rs, 'loser' AS side,
+    CAST(row_number() OVER (PARTITION BY trade_date ORDER BY percent_change ASC, {_TIES_SQL}) AS INTEGER) AS rank
+  FROM history WHERE percent_change IS NOT NULL
+) WHERE rank <= 10
+""")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.keys import surrogate_key
+from tickwise.functions.sql import surrogate_key_sql
 from tickwise.functions.numbers import AMOUNT_TYPE, PRICE_TYPE, to_bigint, to_decimal
 from tickwise.functions.times import iso_week, parse_trade_date, parse_wall_time, trading_day_name
 from tickwise.schemas import QUOTE_STAGED_COLUMNS
@@ -225,3 +226,83 @@ def replay_history(raw: DataFrame) -> DataFrame:
     never enter.
     """
     return replay_runs(raw, run_schedule(raw))
+
+
+# Reference SQL (DuckDB) over the raw ``quote_feed`` table.
+
+_WALL_TIME_SQL = r"strptime(regexp_replace(NULLIF({c}, ''), '^(\d{{4}}-\d{{2}}-\d{{2}}) ', '\1T'), '%Y-%m-%dT%H:%M:%S')"
+_STAMP_ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in QUOTE_STAGED_COLUMNS)
+
+
+def _typed_select_sql(loaded_at: str) -> str:
+    exprs = {
+        "stock_date_key": surrogate_key_sql("stock_symbol", "as_of_date"),
+        "stock_symbol": "stock_symbol",
+        "company_name": "company_name",
+        "no_of_transactions": "CAST(NULLIF(no_of_transactions, '') AS BIGINT)",
+        "volume": "CAST(NULLIF(volume, '') AS BIGINT)",
+        "as_of_date": _WALL_TIME_SQL.format(c="as_of_date"),
+        "as_of_date_string": "as_of_date_string",
+        "trade_date": "CAST(NULLIF(trade_date, '') AS DATE)",
+        "loaded_at": loaded_at,
+    }
+    for c in _DECIMAL_TYPES:
+        exprs[c] = f"CAST(NULLIF({c}, '') AS DECIMAL({'24' if c == 'amount' else '18'},4))"
+    return ",\n  ".join(f"{exprs[c]} AS {c}" for c in TYPED_QUOTE_COLUMNS)
+
+
+def _closing_sql(source: str, by: str) -> str:
+    return f"""
+latest AS (SELECT * FROM {source} QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY {by}, stock_symbol)),
+one AS (
+  SELECT *, {_WALL_TIME_SQL.format(c='as_of_date')} AS _ts FROM latest
+  QUALIFY row_number() OVER (PARTITION BY {by}, stock_symbol, as_of_date ORDER BY {_STAMP_ORDER_SQL}) = 1
+),
+closing AS (SELECT * FROM one QUALIFY _ts = max(_ts) OVER (PARTITION BY {by}))"""
+
+
+_CALENDAR_SQL = """CAST(week(_ts) AS INTEGER) AS no_of_weeks,
+  CASE WHEN _ts IS NULL OR dayofweek(_ts) = 6 THEN 'Weekend/Holiday' ELSE dayname(_ts) END AS no_of_days"""
+
+STAGED_QUOTES_SQL = f"""
+WITH q AS (SELECT *, CAST(NULLIF(trade_date, '') AS DATE) AS _td FROM quote_feed),
+newest AS (SELECT * FROM q WHERE _td = (SELECT max(_td) FROM q))
+SELECT {', '.join(QUOTE_STAGED_COLUMNS)}, (SELECT max(loaded_at) FROM quote_feed) AS loaded_at
+FROM newest QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY _td, stock_symbol)
+"""
+
+TYPED_QUOTES_SQL = f"SELECT {_typed_select_sql('loaded_at')} FROM quote_feed"
+
+QUOTE_SNAPSHOT_SQL = f"""
+WITH q AS (SELECT *, CAST(NULLIF(trade_date, '') AS DATE) AS _td FROM quote_feed),
+newest AS (SELECT * FROM q WHERE _td = (SELECT max(_td) FROM q)),{_closing_sql('newest', '_td')}
+SELECT {_typed_select_sql('(SELECT max(loaded_at) FROM quote_feed)')} FROM closing
+"""
+
+QUOTE_HISTORY_SQL = f"""
+WITH q AS (SELECT *, CAST(NULLIF(trade_date, '') AS DATE) AS _td FROM quote_feed WHERE NULLIF(trade_date, '') IS NOT NULL),{_closing_sql('q', '_td')}
+SELECT {_typed_select_sql('(SELECT max(loaded_at) FROM quote_feed)')},
+  {_CALENDAR_SQL}
+FROM closing
+"""
+
+QUOTE_REPLAY_SQL = f"""
+WITH q AS (SELECT *, CAST(NULLIF(trade_date, '') AS DATE) AS _td FROM quote_feed),
+runs AS (
+  SELECT loaded_at AS _run,
+         max(max(_td)) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _run_td
+  FROM q GROUP BY loaded_at
+),
+cand AS (SELECT q.*, runs._run FROM q JOIN runs ON q._td = runs._run_td AND q.loaded_at <= runs._run),{_closing_sql('cand', '_run')},
+closes AS (SELECT _run, max(_ts) AS _close FROM closing GROUP BY _run),
+appended AS (
+  SELECT _run FROM (
+    SELECT _run, _close,
+           max(_close) OVER (ORDER BY _run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prior
+    FROM closes
+  ) WHERE _prior IS NULL OR _close > _prior
+)
+SELECT {_typed_select_sql('_run')},
+  {_CALENDAR_SQL}
+FROM closing WHERE _run IN (SELECT _run FROM appended)
+"""
