@@ -209,7 +209,7 @@ DAILY_TOP_VOLUME_SQL = _over_snapshot(
     )
 )
 
-_VOLATILITY_ROWS_SQL = f"""
+VOLATILITY_ROWS_SQL = f"""
 SELECT *, CAST(max_price - min_price AS DECIMAL(18,4)) AS true_range,
   CASE WHEN previous_closing <> 0 THEN CAST(max_price - min_price AS DOUBLE) * 100 / CAST(previous_closing AS DOUBLE) END AS _v,
   {rounded_ratio_sql('(max_price - min_price) * 1000000', 'previous_closing * 10000', 4)} AS _v4
@@ -221,7 +221,7 @@ SELECT stock_symbol, company_name, trade_date, max_price, min_price, true_range,
   _v4 AS volatility_pct, percent_change, volume, rank
 FROM (
   SELECT *, CAST(row_number() OVER (ORDER BY _v DESC NULLS LAST, {_TIES_SQL}) AS INTEGER) AS rank
-  FROM ({_VOLATILITY_ROWS_SQL.format(table='snapshot')})
+  FROM ({VOLATILITY_ROWS_SQL.format(table='snapshot')})
 ) WHERE rank <= 10
 """)
 

@@ -286,6 +286,11 @@ SELECT {_typed_select_sql('(SELECT max(loaded_at) FROM quote_feed)')},
 FROM closing
 """
 
+# The history with the raw stamp text kept as ``as_of_text`` (for ordering rows within a day).
+QUOTE_HISTORY_WITH_TEXT_SQL = QUOTE_HISTORY_SQL.replace(
+    "\nFROM closing\n", ",\n  closing.as_of_date AS as_of_text\nFROM closing\n"
+)
+
 QUOTE_REPLAY_SQL = f"""
 WITH q AS (SELECT *, CAST(NULLIF(trade_date, '') AS DATE) AS _td FROM quote_feed),
 runs AS (
