@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import percent_change
+from tickwise.functions.sql import rounded_ratio_sql
 from tickwise.functions.times import parse_scrape_time, period_bounds
+from tickwise.operators.quotes import QUOTE_HISTORY_SQL
 
 POSITION_KEYS = ["scraped_date", "symbol", "broker_id", "period_range"]
 WEEK_KEYS = ["scraped_date", "symbol", "period_range"]
@@ -238,3 +240,114 @@ def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
         "last_close",
         percent_change(F.col("last_close"), F.col("first_close")).alias("week_return_pct"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ``broker_feed`` table.
+
+STAGED_BROKER_SQL = """
+SELECT broker AS broker_id, CAST(round(abs(quantity), 0) AS BIGINT) AS quantity, type AS transaction_type,
+  symbol, period_range, CAST(scraped_at AS TIMESTAMP) AS scraped_at, CAST(CAST(scraped_at AS TIMESTAMP) AS DATE) AS scraped_date
+FROM broker_feed
+"""
+
+
+def _positions_sql(newest_only: bool) -> str:
+    where = "WHERE scraped_date = (SELECT max(scraped_date) FROM staged)" if newest_only else ""
+    return f"""
+WITH staged AS ({STAGED_BROKER_SQL}),
+picked AS (
+  SELECT * FROM staged {where}
+  QUALIFY row_number() OVER (
+    PARTITION BY scraped_date, symbol, broker_id, transaction_type, period_range
+    ORDER BY scraped_at DESC, quantity ASC NULLS LAST) = 1
+)
+SELECT scraped_date, symbol, broker_id, period_range, buy_qty, sell_qty, CAST(buy_qty - sell_qty AS BIGINT) AS net_qty
+FROM (
+  SELECT scraped_date, symbol, broker_id, period_range,
+    CAST(sum(CASE WHEN lower(trim(transaction_type)) = 'buy' THEN coalesce(quantity, 0) ELSE 0 END) AS BIGINT) AS buy_qty,
+    CAST(sum(CASE WHEN lower(trim(transaction_type)) = 'sell' THEN coalesce(quantity, 0) ELSE 0 END) AS BIGINT) AS sell_qty
+  FROM picked GROUP BY scraped_date, symbol, broker_id, period_range
+)
+"""
+
+
+NET_POSITIONS_SQL = _positions_sql(True)
+ALL_NET_POSITIONS_SQL = _positions_sql(False)
+
+_PRESSURE_SQL = f"""
+SELECT scraped_date, symbol, period_range, total_buy_qty, total_sell_qty,
+  {rounded_ratio_sql('total_buy_qty * 100', 'total_buy_qty + total_sell_qty', 2)} AS weekly_buy_pressure_pct,
+  {rounded_ratio_sql('total_sell_qty * 100', 'total_buy_qty + total_sell_qty', 2)} AS weekly_sell_pressure_pct
+FROM (
+  SELECT scraped_date, symbol, period_range,
+    CAST(sum(buy_qty) AS BIGINT) AS total_buy_qty, CAST(sum(sell_qty) AS BIGINT) AS total_sell_qty
+  FROM positions GROUP BY scraped_date, symbol, period_range
+)
+"""
+
+_RANK_LABELS_SQL = ",\n  ".join(
+    [f"max(CASE WHEN _br = {i} THEN broker_id || ' (' || CAST(net_qty AS VARCHAR) || ')' END) AS rank_{i}_buyer" for i in range(1, TOP_BROKERS + 1)]
+    + [f"max(CASE WHEN _dr = {i} THEN broker_id || ' (' || CAST(abs(net_qty) AS VARCHAR) || ')' END) AS rank_{i}_dumper" for i in range(1, TOP_BROKERS + 1)]
+)
+
+_TOP_BROKERS_SQL = f"""
+SELECT scraped_date, symbol, period_range,
+  {_RANK_LABELS_SQL}
+FROM (
+  SELECT *,
+    row_number() OVER (PARTITION BY scraped_date, symbol ORDER BY net_qty DESC, broker_id ASC NULLS LAST, period_range ASC NULLS LAST) AS _br,
+    row_number() OVER (PARTITION BY scraped_date, symbol ORDER BY net_qty ASC, broker_id ASC NULLS LAST, period_range ASC NULLS LAST) AS _dr
+  FROM positions
+) GROUP BY scraped_date, symbol, period_range
+"""
+
+
+def _summary_sql(positions_sql: str, threshold: float = 60) -> str:
+    ranks = ", ".join(f"t.rank_{i}_{k}" for k in ("buyer", "dumper") for i in range(1, TOP_BROKERS + 1))
+    return f"""
+WITH positions AS ({positions_sql}),
+pressure AS ({_PRESSURE_SQL}),
+tops AS ({_TOP_BROKERS_SQL})
+SELECT p.scraped_date, p.period_range, p.symbol, p.total_buy_qty, p.total_sell_qty,
+  p.weekly_buy_pressure_pct, p.weekly_sell_pressure_pct, {ranks},
+  CASE WHEN p.total_buy_qty + p.total_sell_qty > 0 AND p.total_buy_qty * 100 >= {threshold} * (p.total_buy_qty + p.total_sell_qty) THEN 'BULLISH'
+       WHEN p.total_buy_qty + p.total_sell_qty > 0 AND p.total_sell_qty * 100 >= {threshold} * (p.total_buy_qty + p.total_sell_qty) THEN 'BEARISH'
+       ELSE 'NEUTRAL' END AS sentiment_status
+FROM pressure p LEFT JOIN tops t
+  ON p.scraped_date = t.scraped_date AND p.symbol = t.symbol AND p.period_range = t.period_range
+"""
+
+
+BROKER_PRESSURE_SQL = f"WITH positions AS ({NET_POSITIONS_SQL})\n{_PRESSURE_SQL}"
+TOP_BROKERS_SQL = f"WITH positions AS ({NET_POSITIONS_SQL})\n{_TOP_BROKERS_SQL}"
+WEEKLY_BROKER_SUMMARY_SQL = _summary_sql(NET_POSITIONS_SQL)
+BROKER_HISTORY_SQL = _summary_sql(ALL_NET_POSITIONS_SQL)
+
+BROKER_FLOW_VS_RETURN_SQL = f"""
+WITH positions AS ({ALL_NET_POSITIONS_SQL}),
+history AS ({QUOTE_HISTORY_SQL}),
+per_scrape AS (
+  SELECT symbol, period_range, scraped_date, count(DISTINCT broker_id) AS brokers,
+    CAST(sum(buy_qty) AS BIGINT) AS gross_buy, CAST(sum(net_qty) AS BIGINT) AS net_flow
+  FROM positions GROUP BY symbol, period_range, scraped_date
+),
+flows AS (SELECT * FROM per_scrape QUALIFY scraped_date = max(scraped_date) OVER (PARTITION BY symbol, period_range)),
+weeks AS (
+  SELECT *,
+    TRY_CAST(NULLIF(regexp_extract(period_range, '^\\s*(\\d{{4}}-\\d{{2}}-\\d{{2}})\\s+to\\s+(\\d{{4}}-\\d{{2}}-\\d{{2}})\\s*$', 1), '') AS DATE) AS ws,
+    TRY_CAST(NULLIF(regexp_extract(period_range, '^\\s*(\\d{{4}}-\\d{{2}}-\\d{{2}})\\s+to\\s+(\\d{{4}}-\\d{{2}}-\\d{{2}})\\s*$', 2), '') AS DATE) AS we
+  FROM flows
+),
+prices AS (
+  SELECT w.symbol, w.period_range, count(DISTINCT h.trade_date) AS trading_days,
+    first(h.closing_price ORDER BY h.trade_date, h.as_of_date, h.stock_date_key) AS first_close,
+    first(h.closing_price ORDER BY h.trade_date DESC, h.as_of_date DESC, h.stock_date_key DESC) AS last_close
+  FROM weeks w JOIN history h
+    ON h.stock_symbol = w.symbol AND h.trade_date BETWEEN w.ws AND w.we AND date_diff('day', w.ws, w.we) BETWEEN 0 AND 31
+  GROUP BY w.symbol, w.period_range
+)
+SELECT f.symbol, f.period_range, f.scraped_date, f.brokers, f.gross_buy, f.net_flow,
+  CAST(coalesce(p.trading_days, 0) AS BIGINT) AS trading_days, p.first_close, p.last_close,
+  CASE WHEN p.first_close <> 0 THEN (CAST(p.last_close AS DOUBLE) / CAST(p.first_close AS DOUBLE) - 1) * 100 END AS week_return_pct
+FROM flows f LEFT JOIN prices p ON f.symbol = p.symbol AND f.period_range = p.period_range
+"""
