@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import PRICE_TYPE, exact_mean, safe_ratio
 from tickwise.functions.sql import exact_mean_sql, rounded_ratio_sql
+from tickwise.operators.companies import COMPANY_DIMENSION_SQL
 from tickwise.operators.quotes import QUOTE_HISTORY_SQL, QUOTE_SNAPSHOT_SQL
 from tickwise.operators.ranking import symbol_tiebreak, top_k, top_k_per_group, two_sided
 
@@ -262,3 +263,16 @@ SELECT trade_date, side, rank, stock_symbol, company_name, previous_closing, clo
   FROM history WHERE percent_change IS NOT NULL
 ) WHERE rank <= 10
 """)
+
+def _not_traded_sql(columns: str) -> str:
+    return f"""
+WITH companies AS ({COMPANY_DIMENSION_SQL}),
+snapshot AS ({QUOTE_SNAPSHOT_SQL})
+SELECT {columns} FROM companies WHERE stock_symbol NOT IN (SELECT stock_symbol FROM snapshot)
+"""
+
+
+COMPANIES_NOT_TRADED_SQL = _not_traded_sql("*")
+COMPANIES_OUTSIDE_ORDINARY_MARKET_SQL = _not_traded_sql(
+    "company_id, source_company_id, company_name, stock_symbol, sector_id, sector_name"
+)
