@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.times import back_to_friday, parse_trade_date, utc_date
+from tickwise.operators.quotes import QUOTE_SNAPSHOT_SQL, STAGED_QUOTES_SQL
 
 FINISHED_STATES = ["success", "failed"]
 RECENT_RUNS = 10
@@ -77,3 +78,42 @@ def audit_row(runs: DataFrame, freshness: DataFrame) -> DataFrame:
         "current_intermediate_trade_date",
         F.coalesce(run["state"], F.lit("UNKNOWN")).alias("status"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+
+LAYER_FRESHNESS_SQL = f"""
+WITH staged AS ({STAGED_QUOTES_SQL}),
+snapshot AS ({QUOTE_SNAPSHOT_SQL}),
+s AS (
+  SELECT max(CAST(NULLIF(trade_date, '') AS DATE)) AS d FROM staged
+)
+SELECT (SELECT d FROM s) AS current_staging_trade_date,
+  (SELECT count(*) FROM (SELECT DISTINCT stock_symbol, trade_date FROM staged
+                         WHERE CAST(NULLIF(trade_date, '') AS DATE) = (SELECT d FROM s))) AS latest_staging_liveshare_row_count,
+  (SELECT max(trade_date) FROM snapshot) AS current_intermediate_trade_date,
+  (SELECT count(*) FROM snapshot) AS latest_intermediate_liveshare_row_count
+"""
+
+EXPECTED_TRADING_DATE_SQL = """
+SELECT dag_run_id, run_date,
+  CASE WHEN dayofweek(run_date) = 6 THEN run_date - INTERVAL 1 DAY
+       WHEN dayofweek(run_date) = 0 THEN run_date - INTERVAL 2 DAY
+       ELSE run_date END::DATE AS expected_trading_date
+FROM (SELECT dag_run_id, CAST(timezone('UTC', start_date) AS DATE) AS run_date FROM run_log WHERE start_date IS NOT NULL)
+"""
+
+WORKFLOW_AUDIT_SQL = f"""
+WITH recent AS (
+  SELECT * FROM run_log ORDER BY end_date DESC NULLS FIRST, dag_run_id DESC NULLS FIRST LIMIT {RECENT_RUNS}
+),
+picked AS (
+  SELECT * FROM recent WHERE state IN ('success', 'failed')
+  ORDER BY end_date DESC NULLS FIRST, dag_run_id DESC NULLS FIRST LIMIT 1
+),
+fresh AS ({LAYER_FRESHNESS_SQL})
+SELECT p.dag_run_id AS run_id, p.start_date AS started_at, p.end_date AS end_at,
+  f.latest_staging_liveshare_row_count, f.latest_intermediate_liveshare_row_count,
+  f.current_staging_trade_date, f.current_intermediate_trade_date, coalesce(p.state, 'UNKNOWN') AS status
+FROM fresh f LEFT JOIN picked p ON true
+"""
