@@ -18,8 +18,9 @@ _HEADER = r"(?is)<th\b[^>]*>(.*?)</th>"
 _CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
 _HAS_HEADER = r"(?is)<th\b"
 
-# An <li> whose class attribute holds the drop-down option class as a whole token.
-_OPTION = r"""(?is)<li\b[^>]*\bclass\s*=\s*["'][^"']*(?<![\w-])select2-results__option(?![\w-])[^"']*["'][^>]*>(.*?)</li>"""
+# An <li> whose class attribute holds the drop-down option class as a whole
+# token; group 3 is the option's inner markup.
+OPTION_PATTERN = r"""(?is)<li\b[^>]*\bclass\s*=\s*["']([^"']*\s)?select2-results__option(\s[^"']*)?["'][^>]*>(.*?)</li>"""
 
 PAGE_ROW_COLUMNS = ["page_id", "broker", "quantity", "type", "symbol", "period_range", "scraped_at"]
 
@@ -115,8 +116,28 @@ def symbol_options(menus: DataFrame) -> DataFrame:
     included; options that are blank after trimming blanks, tabs and line
     breaks, or that contain 'Select Symbol', are then dropped.
     """
-    options = F.regexp_extract_all(F.col("html"), F.lit(_OPTION), 1)
+    options = F.regexp_extract_all(F.col("html"), F.lit(OPTION_PATTERN), 3)
     listed = menus.select("menu_id", F.posexplode(options).alias("_pos", "_inner"))
     return listed.select(
         "menu_id", (F.col("_pos") + 1).cast("int").alias("position"), _text(F.col("_inner")).alias("symbol")
     ).where((F.col("symbol") != "") & ~F.col("symbol").contains("Select Symbol"))
+
+
+# Reference SQL (DuckDB) over the raw ``symbol_menus`` table.
+
+def _strip_sql(expr: str) -> str:
+    text = f"regexp_replace({expr}, '<[^>]*>', '', 'g')"
+    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&amp;", "&")):
+        text = f"replace({text}, '{entity}', '{char}')"
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+SYMBOL_MENU_SQL = f"""
+SELECT menu_id, position, symbol FROM (
+  SELECT menu_id, CAST(position AS INTEGER) AS position, {_strip_sql('inner_html')} AS symbol FROM (
+    SELECT menu_id, generate_subscripts(opts, 1) AS position, unnest(opts) AS inner_html FROM (
+      SELECT menu_id, regexp_extract_all(html, '{OPTION_PATTERN.replace("'", "''")}', 3) AS opts FROM symbol_menus
+    )
+  )
+) WHERE symbol <> '' AND NOT contains(symbol, 'Select Symbol')
+"""
