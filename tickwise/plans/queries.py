@@ -46,8 +46,10 @@ def _companies(spark: SparkSession, folder: str) -> DataFrame:
 def stage_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows of the newest trade date, latest load per symbol, persisted so reruns add nothing."""
     wh = new_warehouse(spark, "stage_quotes")
-    publish_partitions(quotes.stage_quotes(_quotes(spark, folder)), f"{wh}/staging/quotes", "trade_date")
-    return spark.read.parquet(f"{wh}/staging/quotes").select(*quotes.QUOTE_STAGED_COLUMNS, "loaded_at")
+    staged = quotes.stage_quotes(_quotes(spark, folder))
+    publish_partitions(staged, f"{wh}/staging/quotes", "trade_date")
+    # The declared schema keeps the text partition column as text.
+    return spark.read.schema(staged.schema).parquet(f"{wh}/staging/quotes").select(*staged.columns)
 
 
 def type_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,3 +349,19 @@ def lake_publish_broker_summary(spark: SparkSession, folder: str) -> DataFrame:
     publish.publish_dated(batch, lake, "scraped_date")
     return publish.read_published(spark, lake, batch.schema)
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the raw tables.
+
+PUBLISHED_QUOTES_SQL = f"SELECT {', '.join(quotes.TYPED_QUOTE_COLUMNS)} FROM ({quotes.QUOTE_HISTORY_SQL})"
+HISTORY_TABLE_SCAN_SQL = PUBLISHED_QUOTES_SQL
+
+_RAW_QUOTE_TABLE_SQL = (
+    "SELECT * FROM (SELECT * EXCLUDE (data_type), data_type FROM quote_feed) "
+    f"UNION ALL BY NAME SELECT * EXCLUDE (payload_id) FROM ({payloads.QUOTE_PAYLOAD_ROWS_SQL})"
+)
+MASTER_DAILY_SNAPSHOT_SQL = (
+    f"WITH raw_quotes AS ({_RAW_QUOTE_TABLE_SQL}),\nsnapshot AS ("
+    + quotes.QUOTE_SNAPSHOT_SQL.replace("quote_feed", "raw_quotes")
+    + ")\nSELECT * FROM snapshot"
+)
