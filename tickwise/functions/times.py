@@ -16,7 +16,9 @@ WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
 
 
 def _with_t_separator(col: Column) -> Column:
-    return F.regexp_replace(col, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    # A valid stamp holds exactly one blank, the date-time separator, so a
+    # character translation is enough; any other blank still fails the parse.
+    return F.translate(col, " ", "T")
 
 
 def parse_wall_time(col: Column) -> Column:

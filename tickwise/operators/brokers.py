@@ -189,9 +189,11 @@ def broker_history_backfill(raw: DataFrame, threshold: float = 60) -> DataFrame:
 def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Each symbol-week's net broker flow next to its price change over the same trading week.
 
-    Flow comes from the symbol-week's newest scrape date. The week's trading
-    days are found by expanding the period label to its (at most a few) dates
-    and equi-joining the history on (symbol, date), so no range join is needed.
+    Flow comes from the symbol-week's newest scrape date. Each flow row is
+    expanded to the (at most a few) dates of its period label and left-joined
+    to the history's daily closes on (symbol, date), so no range join is needed
+    and the flow rows are computed once. The daily closes are one row per
+    symbol and day, and AQE broadcasts whichever join side turns out small.
     """
     positions = net_positions(stage_broker_holdings(raw), newest_only=False)
     per_scrape = positions.groupBy("symbol", "period_range", "scraped_date").agg(
@@ -207,9 +209,8 @@ def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
     )
     start, end = period_bounds(F.col("period_range"))
     span_ok = start.isNotNull() & end.isNotNull() & (F.datediff(end, start).between(0, 31))
-    week_days = flows.select("symbol", "period_range").where(span_ok).select(
-        "symbol", "period_range", F.explode(F.sequence(start, end)).alias("trade_date")
-    )
+    days = F.when(span_ok, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+    week_days = flows.select("*", F.explode_outer(days).alias("trade_date"))
     stamp = F.struct(F.col("as_of_date"), F.col("stock_date_key"))
     daily = (
         history.where(F.col("stock_symbol").isNotNull())
@@ -217,25 +218,24 @@ def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
         .agg(
             F.min_by("closing_price", stamp).alias("_open_close"),
             F.max_by("closing_price", stamp).alias("_last_close"),
+            F.lit(True).alias("_present"),
         )
     )
-    week_prices = (
-        week_days.join(daily, ["symbol", "trade_date"])
-        .groupBy("symbol", "period_range")
-        .agg(
-            F.countDistinct("trade_date").alias("trading_days"),
-            F.min_by("_open_close", F.col("trade_date")).alias("first_close"),
-            F.max_by("_last_close", F.col("trade_date")).alias("last_close"),
-        )
+    traded = F.when(F.col("_present"), F.col("trade_date"))
+    priced = week_days.join(daily, ["symbol", "trade_date"], "left").withColumn("_traded", traded)
+    result = priced.groupBy("symbol", "period_range", "scraped_date", "brokers", "gross_buy", "net_flow").agg(
+        F.countDistinct("_traded").alias("trading_days"),
+        F.min_by("_open_close", F.col("_traded")).alias("first_close"),
+        F.max_by("_last_close", F.col("_traded")).alias("last_close"),
     )
-    return flows.join(week_prices, ["symbol", "period_range"], "left").select(
+    return result.select(
         "symbol",
         "period_range",
         "scraped_date",
         "brokers",
         "gross_buy",
         "net_flow",
-        F.coalesce(F.col("trading_days"), F.lit(0)).cast("bigint").alias("trading_days"),
+        F.col("trading_days").cast("bigint").alias("trading_days"),
         "first_close",
         "last_close",
         percent_change(F.col("last_close"), F.col("first_close")).alias("week_return_pct"),

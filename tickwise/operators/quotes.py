@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.keys import surrogate_key
 from tickwise.functions.sql import surrogate_key_sql
 from tickwise.functions.numbers import AMOUNT_TYPE, PRICE_TYPE, to_bigint, to_decimal
-from tickwise.functions.times import iso_week, parse_trade_date, parse_wall_time, trading_day_name
+from tickwise.functions.times import iso_week, parse_trade_date, parse_wall_time, trading_day_name, try_parse_wall_time
 from tickwise.schemas import QUOTE_STAGED_COLUMNS
 
 TYPED_QUOTE_COLUMNS = [
@@ -99,6 +99,19 @@ def stage_quotes(raw: DataFrame, run_ts=None) -> DataFrame:
     return staged.select(*QUOTE_STAGED_COLUMNS, ts.alias("loaded_at"))
 
 
+def closing_times(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per group ``by``: ``_close_ts``, the greatest stamp among each symbol's latest-load rows.
+
+    Computed by two small aggregates over the raw rows: per (group, symbol) the
+    greatest (load time, stamp) pair, then per group its greatest stamp.
+    Partial aggregation keeps the shuffles tiny, and the windowed row pipeline
+    is not evaluated a second time to find the close.
+    """
+    latest = F.max(F.struct(F.col("loaded_at"), try_parse_wall_time(F.col("as_of_date")).alias("ts")))
+    per_symbol = rows.groupBy(*by, "stock_symbol").agg(latest.alias("_latest"))
+    return per_symbol.groupBy(*by).agg(F.max("_latest.ts").alias("_close_ts"))
+
+
 def closing_rows(rows: DataFrame, by: list[str]) -> DataFrame:
     """Per group ``by``: latest load per symbol, one row per stamp, closing stamp only.
 
@@ -116,8 +129,7 @@ def closing_rows(rows: DataFrame, by: list[str]) -> DataFrame:
         .drop("_stamp_rank")
         .withColumn("_as_of_ts", parse_wall_time(F.col("as_of_date")))
     )
-    closes = one.groupBy(*by).agg(F.max("_as_of_ts").alias("_close_ts"))
-    return one.join(closes, on=by).where(F.col("_as_of_ts") == F.col("_close_ts")).drop("_close_ts")
+    return one.join(closing_times(rows, by), on=by).where(F.col("_as_of_ts") == F.col("_close_ts")).drop("_close_ts")
 
 
 def type_quotes(raw: DataFrame, loaded_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
