@@ -49,3 +49,8 @@ def test_flow_vs_return(spark, raw, duck, small_dir):
 def test_net_equals_buy_minus_sell(raw):
     positions = brokers.net_positions(brokers.stage_broker_holdings(raw), newest_only=False)
     assert positions.where(F.col("net_qty") != F.col("buy_qty") - F.col("sell_qty")).count() == 0
+
+
+def test_concentration(raw, duck):
+    positions = brokers.net_positions(brokers.stage_broker_holdings(raw), newest_only=False)
+    assert_same(brokers.broker_concentration(positions), duck, brokers.BROKER_CONCENTRATION_SQL)

@@ -351,3 +351,39 @@ SELECT f.symbol, f.period_range, f.scraped_date, f.brokers, f.gross_buy, f.net_f
   CASE WHEN p.first_close <> 0 THEN (CAST(p.last_close AS DOUBLE) / CAST(p.first_close AS DOUBLE) - 1) * 100 END AS week_return_pct
 FROM flows f LEFT JOIN prices p ON f.symbol = p.symbol AND f.period_range = p.period_range
 """
+
+
+def broker_concentration(positions: DataFrame, top: int = TOP_BROKERS) -> DataFrame:
+    """How much of each symbol-week's traded quantity the ``top`` most active brokers hold.
+
+    A broker's activity is its bought plus sold quantity; the ``top`` brokers by
+    activity (ties by broker id) are found with a per-week ``row_number``, which
+    Catalyst limits before the shuffle. ``top_share_pct`` is their share of
+    the week's gross quantity, rounded to 2 places, NULL for a week without
+    volume.
+    """
+    gross = (F.col("buy_qty") + F.col("sell_qty")).cast("bigint")
+    w = Window.partitionBy(*WEEK_KEYS).orderBy(gross.desc(), F.col("broker_id").asc_nulls_last())
+    ranked = positions.withColumn("_gross", gross).withColumn("_rank", F.row_number().over(w))
+    weeks = ranked.groupBy(*WEEK_KEYS).agg(
+        F.countDistinct("broker_id").alias("brokers"),
+        F.sum("_gross").cast("bigint").alias("gross_qty"),
+        F.sum(F.when(F.col("_rank") <= top, F.col("_gross")).otherwise(F.lit(0).cast("bigint"))).cast("bigint").alias("top_qty"),
+    )
+    return weeks.withColumn("top_share_pct", _pressure(F.col("top_qty"), F.col("gross_qty")))
+
+
+BROKER_CONCENTRATION_SQL = f"""
+WITH positions AS ({ALL_NET_POSITIONS_SQL})
+SELECT scraped_date, symbol, period_range, brokers, gross_qty, top_qty,
+  {rounded_ratio_sql('top_qty * 100', 'gross_qty', 2)} AS top_share_pct
+FROM (
+  SELECT scraped_date, symbol, period_range, count(DISTINCT broker_id) AS brokers,
+    CAST(sum(g) AS BIGINT) AS gross_qty, CAST(sum(CASE WHEN r <= {TOP_BROKERS} THEN g ELSE 0 END) AS BIGINT) AS top_qty
+  FROM (
+    SELECT *, buy_qty + sell_qty AS g,
+      row_number() OVER (PARTITION BY scraped_date, symbol, period_range ORDER BY buy_qty + sell_qty DESC, broker_id ASC NULLS LAST) AS r
+    FROM positions
+  ) GROUP BY scraped_date, symbol, period_range
+)
+"""

@@ -276,3 +276,41 @@ COMPANIES_NOT_TRADED_SQL = _not_traded_sql("*")
 COMPANIES_OUTSIDE_ORDINARY_MARKET_SQL = _not_traded_sql(
     "company_id, source_company_id, company_name, stock_symbol, sector_id, sector_name"
 )
+
+
+def sector_breadth(history: DataFrame, companies: DataFrame) -> DataFrame:
+    """Market breadth per trade date and sector: symbols, gainers, losers, turnover, mean return.
+
+    Each history row takes the sector of its symbol in the company table;
+    symbols the table does not list fall in a NULL sector. The company table
+    holds one row per listed company, and adaptive execution broadcasts it
+    once it has measured it.
+    """
+    sectors = companies.where(F.col("stock_symbol").isNotNull()).groupBy("stock_symbol").agg(
+        F.min("sector_id").alias("sector_id")
+    )
+    pc = F.col("percent_change")
+    return (
+        history.join(sectors, "stock_symbol", "left")
+        .groupBy("trade_date", "sector_id")
+        .agg(
+            F.countDistinct("stock_symbol").alias("symbols"),
+            F.count_if(pc > 0).alias("gainers"),
+            F.count_if(pc < 0).alias("losers"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("turnover"),
+            exact_mean(pc, 6).alias("avg_return"),
+        )
+    )
+
+
+SECTOR_BREADTH_SQL = f"""
+WITH history AS ({QUOTE_HISTORY_SQL}),
+companies AS ({COMPANY_DIMENSION_SQL}),
+sectors AS (SELECT stock_symbol, min(sector_id) AS sector_id FROM companies WHERE stock_symbol IS NOT NULL GROUP BY stock_symbol)
+SELECT h.trade_date, s.sector_id, count(DISTINCT h.stock_symbol) AS symbols,
+  count_if(h.percent_change > 0) AS gainers, count_if(h.percent_change < 0) AS losers,
+  CAST(coalesce(sum(h.amount), 0) AS DECIMAL(38,4)) AS turnover,
+  {exact_mean_sql('h.percent_change', 4, 6)} AS avg_return
+FROM history h LEFT JOIN sectors s ON h.stock_symbol = s.stock_symbol
+GROUP BY h.trade_date, s.sector_id
+"""

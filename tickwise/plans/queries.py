@@ -365,3 +365,13 @@ MASTER_DAILY_SNAPSHOT_SQL = (
     + quotes.QUOTE_SNAPSHOT_SQL.replace("quote_feed", "raw_quotes")
     + ")\nSELECT * FROM snapshot"
 )
+
+
+def sector_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily breadth per sector over the whole history."""
+    return daily.sector_breadth(_history(spark, folder), companies.company_dimension(_companies(spark, folder)))
+
+
+def broker_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of every symbol-week's traded quantity held by its three most active brokers."""
+    return brokers.broker_concentration(brokers.net_positions(brokers.stage_broker_holdings(_brokers(spark, folder)), newest_only=False))
