@@ -31,7 +31,9 @@ DAILY_REPORTS = {
 }
 
 
-def daily_transform(spark: SparkSession, raw_quotes: DataFrame, warehouse: str, run_ts=None) -> DataFrame:
+def daily_transform(
+    spark: SparkSession, raw_quotes: DataFrame, warehouse: str, run_ts=None, steps_root: str | None = None
+) -> DataFrame:
     """Stage, snapshot, extend the history, rebuild the daily reports and check the snapshot.
 
     Steps, each safe to repeat:
@@ -42,9 +44,10 @@ def daily_transform(spark: SparkSession, raw_quotes: DataFrame, warehouse: str,
     4. every daily report is rebuilt from the stored snapshot;
     5. the snapshot's key must be unique and six columns not NULL; the rule report is stored.
 
-    Returns the stored snapshot.
+    Completion markers live under ``steps_root`` (default: the warehouse); a
+    new marker folder makes every step run again. Returns the stored snapshot.
     """
-    steps = Steps(spark, warehouse)
+    steps = Steps(spark, steps_root or warehouse)
     ts = run_timestamp(raw_quotes, run_ts)
     snapshot_path = f"{warehouse}/snapshot"
     steps.run("daily.stage", lambda: publish_partitions(stage_quotes(raw_quotes, ts), f"{warehouse}/staging/quotes", "trade_date"))
