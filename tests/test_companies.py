@@ -114,3 +114,27 @@ def test_dense_numbering_is_one_to_n(feed):
     assert ids == list(range(1, n + 1))
     assert table.where(F.col("valid_from") != F.col("loaded_at")).count() == 0
     assert isinstance(table.first()["valid_from"], dt.datetime)
+
+
+def test_fetch_by_fetch_merge_equals_one_pass(spark, feed):
+    accepted, _ = companies.fetch_candidates(feed)
+    accepted = accepted.cache()
+    fetches = [r[0] for r in feed.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    versions = spark.createDataFrame([], companies.company_versions(feed).schema)
+    for fetch in fetches:
+        current = accepted.where(F.col("fetched_at") == F.lit(fetch))
+        versions = companies.apply_company_fetch(versions, current, fetch)
+        versions = spark.createDataFrame(versions.collect(), versions.schema)
+    cols = ["stock_symbol", "valid_from", "valid_to", "source_company_id", "company_name", "sector_id", "sector_name", "scd_id"]
+    one_pass = companies.company_versions(feed).select(*cols)
+    assert versions.select(*cols).exceptAll(one_pass).count() == 0
+    assert one_pass.exceptAll(versions.select(*cols)).count() == 0
+
+
+def test_quality_row_helpers(spark):
+    from tickwise.operators import quality
+
+    # Made-up rows with one NULL and one repeated key.
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (None, "c")], "k int, v string")
+    assert quality.null_rows(df, ["k", "v"]).count() == 2
+    assert [(r["k"], r["occurrences"]) for r in quality.duplicate_keys(df, "k").collect()] == [(1, 2)]

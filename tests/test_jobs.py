@@ -160,3 +160,17 @@ def test_payload_stream_ingests_each_payload_once(spark, smoke_dir):
     from tickwise.sources.payloads import quote_payload_rows
 
     assert _same(payload_stream.read_ingested(spark, wh), quote_payload_rows(payloads))
+
+
+def test_monthly_company_merge_equals_one_pass(spark, smoke_dir):
+    from tickwise.operators import companies
+    from tickwise.plans import companies as company_jobs
+
+    feed = read_table(spark, smoke_dir, "company_feed").cache()
+    wh = _scratch("company-merge")
+    fetches = [r[0] for r in feed.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    for fetch in fetches:
+        current = company_jobs.apply_newest_fetch(spark, feed.where(F.col("fetched_at") <= F.lit(fetch)), wh)
+    again = company_jobs.apply_newest_fetch(spark, feed, wh)
+    assert _same(current, again)
+    assert _same(current, companies.company_versions(feed))

@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 from tickwise.sources.files import has_data_files
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Create or fully replace the Parquet table at ``path`` (an empty result replaces too)."""
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, skip_empty: bool = False) -> bool:
+    """Create or fully replace the Parquet table at ``path``.
+
+    An empty result replaces the table too, unless ``skip_empty`` is set (as
+    for raw loads, where an empty response must leave the table untouched).
+    Returns whether the table was written.
+    """
+    if skip_empty and df.isEmpty():
+        return False
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
+    return True
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -69,3 +69,11 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     if line is not None and line.startswith("﻿"):
         line = line[1:]
     return line
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when ``path`` is missing)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
