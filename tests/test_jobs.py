@@ -174,3 +174,13 @@ def test_monthly_company_merge_equals_one_pass(spark, smoke_dir):
     again = company_jobs.apply_newest_fetch(spark, feed, wh)
     assert _same(current, again)
     assert _same(current, companies.company_versions(feed))
+
+
+def test_cluster_settings_scale_with_input():
+    from tickwise.plans.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3, executors=4, cores_per_executor=4)
+    huge = cluster_settings(100 * 1024**4, executors=1000, cores_per_executor=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 48
+    assert int(huge["spark.sql.shuffle.partitions"]) == 200_000
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

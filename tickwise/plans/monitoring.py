@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.operators.audit import AUDIT_COLUMNS, audit_row, layer_freshness
 from tickwise.operators.brokers import net_positions, stage_broker_holdings
@@ -64,8 +63,3 @@ def quote_feed_validation_run(spark: SparkSession, raw_quotes: DataFrame, wareho
     path = f"{warehouse}/quarantine/quote_feed"
     replace_table(quote_feed_violations(raw_quotes), path)
     return spark.read.parquet(path)
-
-
-def latest_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows at the greatest value of ``column``."""
-    return df.where(F.col(column) == df.select(F.max(column)).scalar())
