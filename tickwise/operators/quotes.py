@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.keys import surrogate_key
 from tickwise.functions.sql import surrogate_key_sql
 from tickwise.functions.numbers import AMOUNT_TYPE, PRICE_TYPE, to_bigint, to_decimal
-from tickwise.functions.times import iso_week, parse_trade_date, parse_wall_time, trading_day_name, try_parse_wall_time
+from tickwise.functions.times import iso_week, parse_trade_date, parse_wall_time, trading_day_name
 from tickwise.schemas import QUOTE_STAGED_COLUMNS
 
 TYPED_QUOTE_COLUMNS = [
@@ -79,12 +79,19 @@ def _newest_trade_date_rows(raw: DataFrame) -> DataFrame:
 
 
 def _latest_load(rows: DataFrame, by: list[str]) -> DataFrame:
-    w = Window.partitionBy(*by, "stock_symbol")
-    return (
-        rows.withColumn("_latest_load", F.max("loaded_at").over(w))
-        .where(F.col("loaded_at") == F.col("_latest_load"))
-        .drop("_latest_load")
+    """Rows of each (group, symbol)'s latest load; NULL symbols form one group.
+
+    The latest load per key is a map-side-combined aggregate joined back
+    null-safely, so a heavy key is split by adaptive skew handling instead of
+    being buffered whole by a window.
+    """
+    latest = rows.groupBy(*[F.col(c).alias(f"_k_{c}") for c in (*by, "stock_symbol")]).agg(
+        F.max("loaded_at").alias("_latest_load")
     )
+    cond = F.col("loaded_at") == F.col("_latest_load")
+    for c in (*by, "stock_symbol"):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    return rows.join(latest, cond).drop(*[f"_k_{c}" for c in (*by, "stock_symbol")], "_latest_load")
 
 
 def stage_quotes(raw: DataFrame, run_ts=None) -> DataFrame:
@@ -99,37 +106,46 @@ def stage_quotes(raw: DataFrame, run_ts=None) -> DataFrame:
     return staged.select(*QUOTE_STAGED_COLUMNS, ts.alias("loaded_at"))
 
 
-def closing_times(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Per group ``by``: ``_close_ts``, the greatest stamp among each symbol's latest-load rows.
+def _stamp_candidates(rows: DataFrame, by: list[str]) -> DataFrame:
+    """One row per (group, symbol, raw stamp text): its latest load, least by the raw columns.
 
-    Computed by two small aggregates over the raw rows: per (group, symbol) the
-    greatest (load time, stamp) pair, then per group its greatest stamp.
-    Partial aggregation keeps the shuffles tiny, and the windowed row pipeline
-    is not evaluated a second time to find the close.
+    A single aggregate: ``min`` over a struct that orders by load time
+    (newest first), then each raw column with NULLs last. Partial aggregation
+    collapses repeated loads and exact repeats on the map side, so even a
+    group holding a large share of the rows is reduced before the shuffle.
     """
-    latest = F.max(F.struct(F.col("loaded_at"), try_parse_wall_time(F.col("as_of_date")).alias("ts")))
-    per_symbol = rows.groupBy(*by, "stock_symbol").agg(latest.alias("_latest"))
-    return per_symbol.groupBy(*by).agg(F.max("_latest.ts").alias("_close_ts"))
+    fields = [F.negative(F.unix_micros(F.col("loaded_at"))).alias("_newest_first")]
+    for i, c in enumerate(QUOTE_STAGED_COLUMNS):
+        fields += [F.col(c).isNull().alias(f"_null_{i}"), F.col(c).alias(c)]
+    fields.append(F.col("loaded_at").alias("loaded_at"))
+    picked = rows.groupBy(*by, "stock_symbol", "as_of_date").agg(F.min(F.struct(*fields)).alias("_pick"))
+    return picked.select(*by, *[F.col(f"_pick.{c}").alias(c) for c in QUOTE_STAGED_COLUMNS], F.col("_pick.loaded_at").alias("loaded_at"))
 
 
 def closing_rows(rows: DataFrame, by: list[str]) -> DataFrame:
     """Per group ``by``: latest load per symbol, one row per stamp, closing stamp only.
 
     Within (group, symbol, raw ``as_of_date`` text) the least row by the raw
-    columns in feed order (NULLs last) is kept. Then only rows whose parsed
-    ``as_of_date`` equals the group's greatest survive, so a symbol stamped a
-    second before the close drops out. Adds ``_as_of_ts``.
+    columns in feed order (NULLs last) among the symbol's latest load is kept.
+    Then only rows whose parsed ``as_of_date`` equals the group's greatest
+    survive, so a symbol stamped a second before the close drops out. Adds
+    ``_as_of_ts``.
+
+    Shuffles: the candidate aggregate (map-side combined over all raw rows),
+    then two windows over its output. That output holds at most one row per
+    symbol and stamp of a group, however many loads and repeats landed, so a
+    group's window partition is bounded by the number of listed symbols.
     """
-    latest = _latest_load(rows, by)
-    order = [F.col(c).asc_nulls_last() for c in QUOTE_STAGED_COLUMNS]
-    w_stamp = Window.partitionBy(*by, "stock_symbol", "as_of_date").orderBy(*order)
-    one = (
-        latest.withColumn("_stamp_rank", F.row_number().over(w_stamp))
-        .where(F.col("_stamp_rank") == 1)
-        .drop("_stamp_rank")
+    candidates = _stamp_candidates(rows, by)
+    newest = F.max("loaded_at").over(Window.partitionBy(*by, "stock_symbol"))
+    latest = (
+        candidates.withColumn("_latest_load", newest)
+        .where(F.col("loaded_at") == F.col("_latest_load"))
+        .drop("_latest_load")
         .withColumn("_as_of_ts", parse_wall_time(F.col("as_of_date")))
     )
-    return one.join(closing_times(rows, by), on=by).where(F.col("_as_of_ts") == F.col("_close_ts")).drop("_close_ts")
+    close = F.max("_as_of_ts").over(Window.partitionBy(*by))
+    return latest.withColumn("_close_ts", close).where(F.col("_as_of_ts") == F.col("_close_ts")).drop("_close_ts")
 
 
 def type_quotes(raw: DataFrame, loaded_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
