@@ -1,12 +1,12 @@
 """Weekly broker holdings: staging, net positions, buy/sell pressure, top
 brokers and sentiment.
 
-Shuffle plan: positions are built with one exchange on (date, symbol,
-broker, period) that serves both the per-side deduplication and the net
-sums; the weekly summary then needs one more exchange on (date, symbol),
-which serves the broker ranking window and the per-period aggregate. A
-symbol-week holds at most one row per listed broker and period, so no
-window partition can grow with the size of the market.
+Shuffle plan: positions are two aggregates (the latest scrape per broker
+and side, then the per-broker sums), each combined on the map side, so
+repeated scrapes collapse before they are shuffled. The weekly summary then
+needs one exchange on (date, symbol), which serves both the broker ranking
+window and the per-period aggregate. A symbol-week holds at most one row per
+listed broker and period, so no window partition grows with the market.
 """
 
 from __future__ import annotations
@@ -64,23 +64,31 @@ def net_positions(staged: DataFrame, newest_only: bool = True) -> DataFrame:
     the greatest ``scraped_at`` wins, ties to the smallest quantity, NULL last.
     The sums then normalise the side (lower-case, trimmed): NULL quantities and
     unknown sides add 0. ``newest_only`` keeps the newest scrape date only.
+
+    Both steps are aggregates, so repeated scrapes and exact repeats collapse
+    on the map side before anything is shuffled.
     """
     rows = staged
     if newest_only:
         rows = staged.where(F.col("scraped_date") == staged.select(F.max("scraped_date")).scalar())
     side_key = [*POSITION_KEYS, "transaction_type"]
-    order = [F.col("scraped_at").desc(), F.col("quantity").asc_nulls_last()]
-    latest = (
-        rows.repartition(*POSITION_KEYS)
-        .withColumn("_pick", F.row_number().over(Window.partitionBy(*side_key).orderBy(*order)))
-        .where(F.col("_pick") == 1)
+    # Greatest scrape time first, then a non-NULL quantity, then the smallest one.
+    latest = F.max(
+        F.struct(
+            F.col("scraped_at").alias("at"),
+            F.col("quantity").isNotNull().alias("has_qty"),
+            F.negative(F.col("quantity")).alias("neg_qty"),
+        )
+    )
+    picked = rows.groupBy(*side_key).agg(latest.alias("_pick")).select(
+        *side_key, F.negative(F.col("_pick.neg_qty")).alias("quantity")
     )
     side = F.lower(F.trim(F.col("transaction_type")))
     qty = F.coalesce(F.col("quantity"), F.lit(0).cast("bigint"))
     buy = F.sum(F.when(side == "buy", qty).otherwise(F.lit(0).cast("bigint")))
     sell = F.sum(F.when(side == "sell", qty).otherwise(F.lit(0).cast("bigint")))
     return (
-        latest.groupBy(*POSITION_KEYS)
+        picked.groupBy(*POSITION_KEYS)
         .agg(buy.cast("bigint").alias("buy_qty"), sell.cast("bigint").alias("sell_qty"))
         .withColumn("net_qty", (F.col("buy_qty") - F.col("sell_qty")).cast("bigint"))
     )
