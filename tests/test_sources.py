@@ -132,3 +132,39 @@ def test_broker_csv_headers(spark):
     ]
     with pytest.raises(FileNotFoundError):
         read_broker_csv(spark, os.path.join(folder, "missing"))
+
+
+def test_pages_round_trip_broker_rows(spark, small_dir):
+    """Render broker_feed rows of one scrape as transposed tables, then parse them back."""
+    feed = read_table(spark, small_dir, "broker_feed")
+    newest = feed.agg(F.max("scraped_at")).first()[0][:10]
+    rows = feed.where(F.substring("scraped_at", 1, 10) == newest).where(F.col("quantity").isNotNull())
+    rows = rows.where(F.col("type").isin("Buy", "Sell"))
+    # Made-up markup in the shape the scraped site uses; one page per symbol, period and scrape time.
+    keyed = rows.withColumn("_i", F.monotonically_increasing_id())
+
+    def table(side):
+        part = keyed.where(F.col("type") == side)
+        return part.groupBy("symbol", "period_range", "scraped_at").agg(
+            F.concat(
+                F.lit("<table><tr><th>Broker</th>"),
+                F.concat_ws("", F.transform(F.sort_array(F.collect_list(F.struct("_i", "broker"))), lambda x: F.concat(F.lit("<td>"), x["broker"], F.lit("</td>")))),
+                F.lit("</tr><tr><th>Quantity</th>"),
+                F.concat_ws("", F.transform(F.sort_array(F.collect_list(F.struct("_i", "quantity"))), lambda x: F.concat(F.lit("<td> "), F.format_number(x["quantity"], 4), F.lit(" </td>")))),
+                F.lit("</tr></table>"),
+            ).alias(f"{side.lower()}_html")
+        )
+
+    pages_df = (
+        table("Buy")
+        .join(table("Sell"), ["symbol", "period_range", "scraped_at"], "full_outer")
+        .select(
+            F.monotonically_increasing_id().alias("page_id"), "symbol", "period_range", "scraped_at",
+            F.coalesce("buy_html", F.lit("")).alias("buyer_html"), F.coalesce("sell_html", F.lit("")).alias("seller_html"),
+        )
+    )
+    accepted, rejected = pages.broker_page_rows(pages_df)
+    assert rejected.count() == 0
+    expected = rows.select("broker", "quantity", "type", "symbol", F.trim("period_range").alias("period_range"), "scraped_at")
+    got = accepted.select("broker", "quantity", "type", "symbol", "period_range", "scraped_at")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
