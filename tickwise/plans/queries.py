@@ -75,52 +75,64 @@ def daily_replay(spark: SparkSession, folder: str) -> DataFrame:
 # Daily reports over the snapshot.
 
 def daily_market_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols, volume, turnover, mean return, gainers and losers of the newest snapshot."""
     return daily.daily_market_summary(_snapshot(spark, folder))
 
 
 def daily_top_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols with the highest traded amount in the newest snapshot."""
     return daily.daily_top_turnover(_snapshot(spark, folder))
 
 
 def daily_top_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols with the highest traded volume in the newest snapshot."""
     return daily.daily_top_volume(_snapshot(spark, folder))
 
 
 def daily_most_volatile(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols with the widest intraday range relative to the previous close."""
     return daily.daily_most_volatile(_snapshot(spark, folder))
 
 
 def daily_gainers_losers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best and ten worst symbols by percent change on the newest trading day."""
     return daily.daily_gainers_losers(_snapshot(spark, folder))
 
 
 def companies_not_traded(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed companies whose symbol is missing from the newest snapshot (SQL NOT IN semantics)."""
     return daily.companies_not_traded(companies.company_dimension(_companies(spark, folder)), _snapshot(spark, folder))
 
 
 def companies_outside_ordinary_market(spark: SparkSession, folder: str) -> DataFrame:
+    """The not-traded companies with their identifying and sector columns only."""
     return daily.companies_outside_ordinary_market(
         companies.company_dimension(_companies(spark, folder)), _snapshot(spark, folder)
     )
 
 
 def dim_market(spark: SparkSession, folder: str) -> DataFrame:
+    """One key per distinct session label of the snapshot."""
     return dimensions.dim_market(_snapshot(spark, folder))
 
 
 def price_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot symbols and turnover per closing-price band, all five bands listed."""
     return dimensions.price_band_distribution(_snapshot(spark, folder), dimensions.dim_price_band(spark))
 
 
 def kpi_top_gainers_losers(spark: SparkSession, folder: str) -> DataFrame:
+    """Last traded price, point change and percent change of every snapshot row."""
     return kpis.kpi_top_gainers_losers(_snapshot(spark, folder))
 
 
 def kpi_top_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover and last traded price of every snapshot row."""
     return kpis.kpi_top_turnover(_snapshot(spark, folder))
 
 
 def layer_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest trade date and row counts of the staged rows and the snapshot."""
     raw = _quotes(spark, folder)
     return audit.layer_freshness(quotes.stage_quotes(raw), quotes.market_snapshot(raw))
 
@@ -128,140 +140,172 @@ def layer_freshness(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over the history.
 
 def history_market_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the whole price history."""
     return historical.history_market_summary(_history(spark, folder))
 
 
 def history_market_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole-history summary with sketch-based distinct counts."""
     return historical.history_market_summary_approx(_history(spark, folder))
 
 
 def history_top_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbol-name groups with the highest total turnover."""
     return historical.history_top_turnover(_history(spark, folder))
 
 
 def history_top_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbol-name groups with the highest total volume."""
     return historical.history_top_volume(_history(spark, folder))
 
 
 def history_most_volatile(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbol-name groups with the highest annualised volatility."""
     return historical.history_most_volatile(_history(spark, folder))
 
 
 def history_gainers_losers(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred best and worst symbol-name groups by mean daily percent change."""
     return historical.history_gainers_losers(_history(spark, folder))
 
 
 def history_range_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbol-name groups with the widest mean daily range."""
     return historical.history_range_volatility(_history(spark, folder))
 
 
 def daily_market_summary_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily market summary for every trade date of the history."""
     return daily.daily_market_summary_series(_history(spark, folder))
 
 
 def daily_top_turnover_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-turnover symbols of every trading day."""
     return daily.daily_top_turnover_series(_history(spark, folder))
 
 
 def daily_gainers_losers_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best and worst symbols of every trading day."""
     return daily.daily_gainers_losers_series(_history(spark, folder))
 
 
 def kpi_market_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies traded, total volume and mean close per trade date."""
     return kpis.kpi_market_summary_daily(_history(spark, folder))
 
 
 def kpi_company_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, 7-row and 30-row percent change of each symbol's close."""
     return kpis.kpi_company_momentum(_history(spark, folder, keep_stamp_text=True))
 
 
 def kpi_volatility_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """30-row rolling mean and standard deviation of percent change per symbol."""
     return kpis.kpi_volatility_metrics(_history(spark, folder, keep_stamp_text=True))
 
 
 def kpi_liquidity_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """7- and 30-row mean volume and the gap of volume to the 30-row mean."""
     return kpis.kpi_liquidity_metrics(_history(spark, folder, keep_stamp_text=True))
 
 
 def kpi_top_gainers_losers_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest-day 7-row percent change and its direction per symbol."""
     return kpis.kpi_top_gainers_losers_weekly(_history(spark, folder, keep_stamp_text=True))
 
 
 def kpi_top_gainers_losers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest-day 30-row percent change and its direction per symbol."""
     return kpis.kpi_top_gainers_losers_monthly(_history(spark, folder, keep_stamp_text=True))
 
 
 def history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot and history row counts on their own newest dates, when they differ."""
     return quality.latest_day_counts(_snapshot(spark, folder), _history(spark, folder))
 
 
 # Brokers.
 
 def stage_broker_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw broker rows renamed, with whole positive quantities and parsed scrape times."""
     return brokers.stage_broker_holdings(_brokers(spark, folder))
 
 
 def broker_net_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Net weekly quantity per broker and symbol on the newest scrape date."""
     return brokers.net_positions(brokers.stage_broker_holdings(_brokers(spark, folder)), newest_only=True)
 
 
 def broker_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly buy and sell totals per symbol and their shares."""
     return brokers.broker_pressure(broker_net_positions(spark, folder))
 
 
 def top_brokers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three biggest net buyers and sellers per symbol-week as labelled text."""
     return brokers.top_brokers(broker_net_positions(spark, folder))
 
 
 def weekly_broker_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly job: stage, summarise, extend the history and publish the newest week."""
     return weekly.weekly_broker_run(spark, _brokers(spark, folder), new_warehouse(spark, "weekly"))
 
 
 def broker_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly broker summary of every scrape date, written partitioned by date."""
     return weekly.build_broker_history(spark, _brokers(spark, folder), new_warehouse(spark, "broker_history"))
 
 
 def broker_flow_vs_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol-week's net broker flow next to its price change over that week."""
     return brokers.broker_flow_vs_return(_brokers(spark, folder), _history(spark, folder))
 
 
 # Companies.
 
 def company_dimension_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The company job: replace the company table, refresh versions, check the table."""
     return company_jobs.company_dimension_run(spark, _companies(spark, folder), new_warehouse(spark, "companies"))
 
 
 def company_scd2_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The type-2 company history over every fetch, with rejected symbols stored."""
     return company_jobs.refresh_company_versions(spark, _companies(spark, folder), new_warehouse(spark, "versions"))
 
 
 def dim_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (symbol, name) pair ever valid in the versioned company history."""
     return companies.dim_company(companies.company_versions(_companies(spark, folder)))
 
 
 # Monitoring.
 
 def expected_trading_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's UTC date and the trading date it should expect."""
     return audit.expected_trading_date(read_table(spark, folder, "run_log"))
 
 
 def workflow_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Append one audit row: the latest finished run plus layer freshness."""
     return monitoring.workflow_audit_run(
         spark, read_table(spark, folder, "run_log"), _quotes(spark, folder), new_warehouse(spark, "audit")
     )
 
 
 def data_quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every not-null and unique rule with its failure count; failing tables are not published."""
     return monitoring.data_quality_run(
         spark, _companies(spark, folder), _quotes(spark, folder), _brokers(spark, folder), new_warehouse(spark, "quality")
     )
 
 
 def quote_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quote rows breaking a typing or not-null rule, stored in a quarantine table."""
     return monitoring.quote_feed_validation_run(spark, _quotes(spark, folder), new_warehouse(spark, "validation"))
 
 
 def source_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected raw columns missing from each landed source table."""
     sources = {name: read_table(spark, folder, name) for name in ("company_feed", "quote_feed", "broker_feed")}
     return quality.source_schema_drift(spark, sources)
 
@@ -295,6 +339,7 @@ def weekly_broker_scrape_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_menu_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbols each landed drop-down offers, in document order."""
     return pages.symbol_options(read_table(spark, folder, "symbol_menus"))
 
 
@@ -312,6 +357,7 @@ def warehouse_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 # Scheduled runs and publishing.
 
 def master_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled daily run over landed responses and feeds; returns the snapshot."""
     return master.master_daily_run(
         spark,
         _quotes(spark, folder),
@@ -323,6 +369,7 @@ def master_daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_weekly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled weekly run over landed pages and the broker feed; returns the summary."""
     return master.master_weekly_run(
         spark, _brokers(spark, folder), read_table(spark, folder, "broker_pages"), new_warehouse(spark, "master_weekly")
     )
