@@ -152,7 +152,8 @@ def test_payload_stream_ingests_each_payload_once(spark, smoke_dir):
     payloads = read_table(spark, smoke_dir, "quote_payloads")
     wh = _scratch("pstream")
     landing = f"{wh}/landing"
-    payloads.where(F.col("payload_id") % 2 == 0).write.mode("append").parquet(landing)
+    middle = payloads.select(F.percentile_approx("payload_id", 0.5)).first()[0]
+    payloads.where(F.col("payload_id") <= middle).write.mode("append").parquet(landing)
     payload_stream.start_payload_stream(spark, landing, wh).awaitTermination()
     # The whole table lands again: payloads already ingested must not be appended twice.
     payloads.write.mode("append").parquet(landing)
