@@ -185,3 +185,36 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 48
     assert int(huge["spark.sql.shuffle.partitions"]) == 200_000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_master_weekly_run_matches_sql_and_resumes(spark, smoke_dir, monkeypatch):
+    import duckdb
+
+    from tests.compare import assert_same
+    from tickwise.operators.brokers import WEEKLY_BROKER_SUMMARY_SQL
+    from tickwise.sources.pages import broker_page_rows
+
+    feed = read_table(spark, smoke_dir, "broker_feed")
+    page_table = read_table(spark, smoke_dir, "broker_pages")
+    wh = _scratch("master-weekly")
+    real = master.weekly_broker_run
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(master, "weekly_broker_run", fail)
+    with pytest.raises(RuntimeError):
+        master.master_weekly_run(spark, feed, page_table, wh)
+    monkeypatch.setattr(master, "weekly_broker_run", real)
+    summary = master.master_weekly_run(spark, feed, page_table, wh)
+    # No page was loaded twice across the two attempts.
+    loaded = spark.read.parquet(f"{wh}/raw/broker_page_rows")
+    accepted, _ = broker_page_rows(page_table)
+    assert loaded.count() == accepted.count()
+
+    # The summary equals the reference SQL over the raw table the run assembled.
+    raw_path = _scratch("master-weekly-raw") + "/broker_feed"
+    feed.select(*RAW_BROKER_COLUMNS).unionByName(accepted.select(*RAW_BROKER_COLUMNS)).write.parquet(raw_path)
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW broker_feed AS SELECT * FROM read_parquet('{raw_path}/*.parquet')")
+    assert_same(summary, con, WEEKLY_BROKER_SUMMARY_SQL)
