@@ -15,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ascending text tie-breakers used by every leaderboard (binary order, NULLs last).
+
 def symbol_tiebreak(*extra: str) -> list[Column]:
-    """Ascending stock_symbol, company_name, then ``extra`` columns, NULLs last."""
+    """Leaderboard tie-breakers: ascending stock_symbol, company_name, then ``extra``.
+
+    Text compares in binary order and NULLs sort last.
+    """
     return [F.col(c).asc_nulls_last() for c in ("stock_symbol", "company_name", *extra)]
 
 
