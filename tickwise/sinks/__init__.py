@@ -1,8 +1,10 @@
 """Writers: replace, append, high-water-mark append, partition publish and CSV archive.
 
-All writes run on executors. Partitioned writes repartition by the partition
-column first, so each date becomes a few large files instead of one small
-file per task and date.
+All writes run on executors. Partitioned writes first apply Spark's
+``rebalance`` hint on the partition column: rows of one date are gathered
+into few large files instead of one small file per task and date, and
+adaptive execution splits a date that is much larger than the others across
+several tasks, so a heavy day is never written by a single task.
 """
 
 from __future__ import annotations
@@ -13,6 +15,11 @@ from pyspark.sql import functions as F
 from tickwise.sources.files import has_data_files
 
 
+def _gathered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by ``columns`` for a partitioned write, splitting oversized groups."""
+    return df.hint("rebalance", *columns)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, skip_empty: bool = False) -> bool:
     """Create or fully replace the Parquet table at ``path``.
 
@@ -24,7 +31,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         return False
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        writer = _gathered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
     return True
 
@@ -32,7 +39,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create if absent and append every row, without deduplication."""
     if partition_by:
-        df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+        _gathered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("append").parquet(path)
 
@@ -44,7 +51,7 @@ def publish_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     touches no partition.
     """
     (
-        df.repartition(partition_column)
+        _gathered(df, [partition_column])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
@@ -59,8 +66,7 @@ def export_csv_archive(df: DataFrame, root: str, date_column: str) -> None:
     of the batch.
     """
     (
-        df.withColumn("date", F.col(date_column))
-        .repartition("date")
+        _gathered(df.withColumn("date", F.col(date_column)), ["date"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

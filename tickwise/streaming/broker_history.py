@@ -46,7 +46,7 @@ def apply_broker_batch(spark: SparkSession, batch: DataFrame, batch_id: int, war
     """
     p = paths(warehouse)
     rows = batch.select(*RAW_BROKER_COLUMNS).withColumn("_day", F.substring("scraped_at", 1, 10))
-    write_batch(rows.repartition("_day"), p["pending"], batch_id, ["_day"])
+    write_batch(rows.hint("rebalance", "_day"), p["pending"], batch_id, ["_day"])
     seen = read_batches(spark, p["pending"], upto=batch_id).select(F.col("_day").cast("string").alias("_day")).distinct()
     newest = seen.select(F.max("_day")).scalar()
     done = read_batches(spark, p["history"], before=batch_id)
