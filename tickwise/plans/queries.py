@@ -326,9 +326,8 @@ def company_list_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the raw company table with the newest response holding companies."""
     wh = new_warehouse(spark, "company_ingest")
     rows = payloads.company_payload_rows(read_table(spark, folder, "company_payloads"))
-    if rows.isEmpty():
+    if not replace_table(rows, f"{wh}/raw/company", skip_empty=True):
         return rows
-    replace_table(rows, f"{wh}/raw/company")
     return spark.read.parquet(f"{wh}/raw/company")
 
 
