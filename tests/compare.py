@@ -36,6 +36,7 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same(spark_df, con, sql: str, float_tol: float = 1e-6) -> None:
+    """Assert equal columns and equal rows, order ignored; doubles within ``float_tol``."""
     s_cols, s_rows = rows_of_spark(spark_df)
     d_cols, d_rows = rows_of_duck(con, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"

@@ -18,6 +18,7 @@ from tickwise.streaming.batches import read_batches, start_file_stream, write_ba
 
 
 def paths(warehouse: str) -> dict[str, str]:
+    """Folders of the pending rows, the summaries, the final flush and the checkpoint."""
     return {
         "pending": f"{warehouse}/pending/brokers",
         "history": f"{warehouse}/weekly/history",

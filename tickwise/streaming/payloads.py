@@ -18,6 +18,7 @@ PAYLOAD_SCHEMA = T.StructType(
 
 
 def paths(warehouse: str) -> dict[str, str]:
+    """Folders of the ingested rows and the checkpoint."""
     return {"raw": f"{warehouse}/raw/quote_payload_rows", "checkpoint": f"{warehouse}/_checkpoints/quote_payloads"}
 
 
