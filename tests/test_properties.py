@@ -53,3 +53,15 @@ def test_odd_rows_brokers_and_companies(spark, odd):
     assert_same(companies.company_versions(feed), con, companies.COMPANY_VERSIONS_SQL)
     snapshot = quotes.market_snapshot(read_table(spark, folder, "quote_feed"))
     assert_same(daily.companies_not_traded(companies.company_dimension(feed), snapshot), con, daily.COMPANIES_NOT_TRADED_SQL)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.integers(min_value=-1000, max_value=1000), min_size=1, max_size=200, unique=True),
+       partitions=st.integers(min_value=1, max_value=9))
+def test_dense_numbering_matches_sorted_positions(spark, keys, partitions):
+    from tickwise.operators.ranking import dense_number
+
+    # Made-up keys spread over several partitions; numbering must follow the sort order exactly.
+    df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(partitions)
+    got = {r["k"]: r["n"] for r in dense_number(df, [F.col("k").asc()], "n").collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
