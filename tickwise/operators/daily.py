@@ -175,8 +175,8 @@ SELECT trade_date,
   CAST(coalesce(sum(volume), 0) AS BIGINT) AS total_volume,
   CAST(coalesce(sum(amount), 0) AS DECIMAL(38,4)) AS total_amount,
   {exact_mean_sql('percent_change', 4, 6)} AS avg_return,
-  CAST(count_if(percent_change > 0) AS BIGINT) AS gainers,
-  CAST(count_if(percent_change < 0) AS BIGINT) AS losers
+  count(*) FILTER (WHERE percent_change > 0) AS gainers,
+  count(*) FILTER (WHERE percent_change < 0) AS losers
 FROM {table} GROUP BY trade_date
 """
 
@@ -308,7 +308,7 @@ WITH history AS ({QUOTE_HISTORY_SQL}),
 companies AS ({COMPANY_DIMENSION_SQL}),
 sectors AS (SELECT stock_symbol, min(sector_id) AS sector_id FROM companies WHERE stock_symbol IS NOT NULL GROUP BY stock_symbol)
 SELECT h.trade_date, s.sector_id, count(DISTINCT h.stock_symbol) AS symbols,
-  CAST(count_if(h.percent_change > 0) AS BIGINT) AS gainers, CAST(count_if(h.percent_change < 0) AS BIGINT) AS losers,
+  count(*) FILTER (WHERE h.percent_change > 0) AS gainers, count(*) FILTER (WHERE h.percent_change < 0) AS losers,
   CAST(coalesce(sum(h.amount), 0) AS DECIMAL(38,4)) AS turnover,
   {exact_mean_sql('h.percent_change', 4, 6)} AS avg_return
 FROM history h LEFT JOIN sectors s ON h.stock_symbol = s.stock_symbol
