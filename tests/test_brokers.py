@@ -54,3 +54,19 @@ def test_net_equals_buy_minus_sell(raw):
 def test_concentration(raw, duck):
     positions = brokers.net_positions(brokers.stage_broker_holdings(raw), newest_only=False)
     assert_same(brokers.broker_concentration(positions), duck, brokers.BROKER_CONCENTRATION_SQL)
+
+
+def test_flow_of_a_long_period_has_its_prices(spark):
+    import datetime as dt
+
+    raw = spark.createDataFrame(
+        [("7", 10.0, "Buy", "ABC", "2024-01-20 to 2024-03-05", "2024-03-09T10:00:00")],
+        "broker string, quantity double, type string, symbol string, period_range string, scraped_at string",
+    )
+    days = [(dt.date(2024, 1, 19), 90), (dt.date(2024, 2, 1), 100), (dt.date(2024, 3, 5), 110), (dt.date(2024, 3, 6), 999)]
+    history = spark.createDataFrame(
+        [("ABC", d, dt.datetime.combine(d, dt.time(15)), str(d), p) for d, p in days],
+        "stock_symbol string, trade_date date, as_of_date timestamp_ntz, stock_date_key string, closing_price int",
+    ).withColumn("closing_price", F.col("closing_price").cast("decimal(18,4)"))
+    row = brokers.broker_flow_vs_return(raw, history).first()
+    assert (row.trading_days, row.first_close, row.last_close, round(row.week_return_pct, 6)) == (2, 100, 110, 10)

@@ -138,3 +138,14 @@ def test_quality_row_helpers(spark):
     df = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (None, "c")], "k int, v string")
     assert quality.null_rows(df, ["k", "v"]).count() == 2
     assert [(r["k"], r["occurrences"]) for r in quality.duplicate_keys(df, "k").collect()] == [(1, 2)]
+
+
+def test_large_company_tables_are_numbered_without_loss(spark):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.ranking import dense_number
+
+    companies = spark.range(400_000, numPartitions=16).select((F.col("id") * 7).alias("company_id"), F.repeat(F.lit("x"), 200).alias("company_name"))
+    numbered = dense_number(companies, [F.col("company_id").asc_nulls_last()], "n")
+    found = numbered.agg(F.count("*"), F.countDistinct("n"), F.min("n"), F.max("n"), F.count_if(F.col("n") * 7 != F.col("company_id") + 7)).first()
+    assert tuple(found) == (400_000, 400_000, 1, 400_000, 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwise import sinks
 from tickwise.operators import brokers, quotes
 from tickwise.plans import daily as daily_jobs
-from tickwise.plans import master
+from tickwise.plans import master, weekly
 from tickwise.schemas import QUOTE_TEXT_COLUMNS, RAW_BROKER_COLUMNS
 from tickwise.sources.tables import read_table
 from tickwise.streaming import broker_history, payloads as payload_stream, quote_history
@@ -64,8 +64,8 @@ def test_daily_job_rerun_changes_nothing(spark, smoke_dir):
     wh = _scratch("daily")
     first = sorted(daily_jobs.daily_transform(spark, raw, wh).collect())
     history_once = spark.read.parquet(f"{wh}/history").collect()
-    # A second run in a fresh marker folder repeats every step over the same tables.
-    second = daily_jobs.daily_transform(spark, raw, wh, steps_root=f"{wh}/second-run")
+    # A second run repeats every step over the same tables.
+    second = daily_jobs.daily_transform(spark, raw, wh, run_id="second")
     assert sorted(second.collect()) == first
     assert len(spark.read.parquet(f"{wh}/history").collect()) == len(history_once)
     staged = spark.read.parquet(f"{wh}/staging/quotes")
@@ -85,9 +85,9 @@ def test_master_daily_run_resumes_after_a_failure(spark, smoke_dir, monkeypatch)
 
     monkeypatch.setattr(master, "daily_transform", fail)
     with pytest.raises(RuntimeError):
-        master.master_daily_run(spark, *tables, broken)
+        master.master_daily_run(spark, *tables, broken, run_id="monday")
     monkeypatch.setattr(master, "daily_transform", real)
-    resumed = master.master_daily_run(spark, *tables, broken)
+    resumed = master.master_daily_run(spark, *tables, broken, run_id="monday")
     assert _same(expected, resumed)
     for table in ("raw/quote_payload_rows", "companies", "history"):
         assert _same(spark.read.parquet(f"{clean}/{table}"), spark.read.parquet(f"{broken}/{table}"))
@@ -183,7 +183,7 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024**3, executors=4, cores_per_executor=4)
     huge = cluster_settings(100 * 1024**4, executors=1000, cores_per_executor=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 48
-    assert int(huge["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409_600
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
@@ -218,3 +218,21 @@ def test_master_weekly_run_matches_sql_and_resumes(spark, smoke_dir, monkeypatch
     con = duckdb.connect()
     con.sql(f"CREATE VIEW broker_feed AS SELECT * FROM read_parquet('{raw_path}/*.parquet')")
     assert_same(summary, con, WEEKLY_BROKER_SUMMARY_SQL)
+
+
+def test_scheduled_runs_share_one_warehouse(spark, smoke_dir):
+    quote_feed = read_table(spark, smoke_dir, "quote_feed")
+    days = [r[0] for r in quote_feed.select("trade_date").where("trade_date > ''").distinct().orderBy("trade_date").collect()][-3:]
+    wh = _scratch("three-days")
+    for day in days:
+        snapshot = daily_jobs.daily_transform(spark, quote_feed.where(F.col("trade_date") <= day), wh)
+        assert {str(r[0]) for r in snapshot.select("trade_date").distinct().collect()} == {day}
+    assert [str(r[0]) for r in spark.read.parquet(f"{wh}/history").select("trade_date").distinct().orderBy("trade_date").collect()] == days
+
+    feed = read_table(spark, smoke_dir, "broker_feed")
+    weeks = [r[0] for r in feed.select(F.substring("scraped_at", 1, 10)).distinct().orderBy(F.substring("scraped_at", 1, 10)).collect()][-3:]
+    for week in weeks:
+        summary = weekly.weekly_broker_run(spark, feed.where(F.substring("scraped_at", 1, 10) <= week), wh)
+        assert {str(r[0]) for r in summary.select("scraped_date").distinct().collect()} == {week}
+    history = spark.read.parquet(f"{wh}/weekly/history")
+    assert history.select("scraped_date").distinct().count() == 3 and history.where("loaded_at is null").isEmpty()

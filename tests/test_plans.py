@@ -50,3 +50,15 @@ def test_per_day_leaderboards_limit_before_the_shuffle(tables):
     history = quotes.quote_history_backfill(tables["quote_feed"])
     plan = _plan(daily.daily_top_turnover_series(history))
     assert "WindowGroupLimit" in plan
+
+
+def test_newest_date_filters_reach_the_file_scan(spark, smoke_dir):
+    from tickwise.operators.brokers import stage_broker_holdings
+    from tickwise.operators.quotes import market_snapshot
+    from tickwise.sources.tables import read_table
+
+    for df, pushed in (
+        (market_snapshot(read_table(spark, smoke_dir, "quote_feed")), "EqualTo(trade_date,"),
+        (stage_broker_holdings(read_table(spark, smoke_dir, "broker_feed"), incremental=True), "StringStartsWith(scraped_at,"),
+    ):
+        assert pushed in df._jdf.queryExecution().executedPlan().toString()

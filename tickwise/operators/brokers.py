@@ -42,8 +42,12 @@ def stage_broker_holdings(raw: DataFrame, incremental: bool = False) -> DataFram
     """Rename, make quantities whole and positive, parse the scrape time and date.
 
     ``quantity`` is the absolute value rounded half away from zero (2.5 gives 3).
-    With ``incremental`` only rows of the newest scrape date are returned.
+    With ``incremental`` only rows of the newest scrape date are returned; the
+    scrape time's text begins with that date, which the file scan can filter on.
     """
+    if incremental:
+        newest = raw.select(F.max(F.to_date(parse_scrape_time(F.col("scraped_at"))))).first()[0]
+        raw = raw.where(F.col("scraped_at").startswith(newest.isoformat()) if newest else F.lit(False))
     staged = raw.select(
         F.col("broker").alias("broker_id"),
         F.round(F.abs(F.col("quantity")), 0).cast("bigint").alias("quantity"),
@@ -51,10 +55,8 @@ def stage_broker_holdings(raw: DataFrame, incremental: bool = False) -> DataFram
         F.col("symbol"),
         F.col("period_range"),
         parse_scrape_time(F.col("scraped_at")).alias("scraped_at"),
-    ).withColumn("scraped_date", F.to_date(F.col("scraped_at")))
-    if incremental:
-        staged = staged.where(F.col("scraped_date") == staged.select(F.max("scraped_date")).scalar())
-    return staged
+    )
+    return staged.withColumn("scraped_date", F.to_date(F.col("scraped_at")))
 
 
 def net_positions(staged: DataFrame, newest_only: bool = True) -> DataFrame:
@@ -186,7 +188,7 @@ def weekly_summary(positions: DataFrame, threshold: float = 60) -> DataFrame:
 
 def weekly_broker_summary(raw: DataFrame, threshold: float = 60) -> DataFrame:
     """The weekly broker summary of the newest scrape date of a raw broker table."""
-    return weekly_summary(net_positions(stage_broker_holdings(raw), newest_only=True), threshold)
+    return weekly_summary(net_positions(stage_broker_holdings(raw, incremental=True), newest_only=False), threshold)
 
 
 def broker_history_backfill(raw: DataFrame, threshold: float = 60) -> DataFrame:
@@ -198,9 +200,9 @@ def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Each symbol-week's net broker flow next to its price change over the same trading week.
 
     Flow comes from the symbol-week's newest scrape date. Each flow row is
-    expanded to the (at most a few) dates of its period label and left-joined
-    to the history's daily closes on (symbol, date), so no range join is needed
-    and the flow rows are computed once. The daily closes are one row per
+    expanded to the months of its period label, joined to the history's daily
+    closes on (symbol, month) and then filtered by date, so periods of any
+    length work without a range join and the flow rows are computed once. The daily closes are one row per
     symbol and day, and AQE broadcasts whichever join side turns out small.
     """
     positions = net_positions(stage_broker_holdings(raw), newest_only=False)
@@ -216,9 +218,9 @@ def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
         .drop("_newest")
     )
     start, end = period_bounds(F.col("period_range"))
-    span_ok = start.isNotNull() & end.isNotNull() & (F.datediff(end, start).between(0, 31))
-    days = F.when(span_ok, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    week_days = flows.select("*", F.explode_outer(days).alias("trade_date"))
+    months = F.sequence(F.trunc(start, "MM"), F.trunc(end, "MM"), F.expr("interval 1 month"))
+    months = F.when(start <= end, months).otherwise(F.array().cast("array<date>"))
+    periods = flows.select("*", start.alias("_start"), end.alias("_end"), F.explode_outer(months).alias("_month"))
     stamp = F.struct(F.col("as_of_date"), F.col("stock_date_key"))
     daily = (
         history.where(F.col("stock_symbol").isNotNull())
@@ -229,8 +231,9 @@ def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
             F.lit(True).alias("_present"),
         )
     )
-    traded = F.when(F.col("_present"), F.col("trade_date"))
-    priced = week_days.join(daily, ["symbol", "trade_date"], "left").withColumn("_traded", traded)
+    daily = daily.withColumn("_month", F.trunc("trade_date", "MM"))
+    traded = F.when(F.col("_present") & F.col("trade_date").between(F.col("_start"), F.col("_end")), F.col("trade_date"))
+    priced = periods.join(daily, ["symbol", "_month"], "left").withColumn("_traded", traded)
     result = priced.groupBy("symbol", "period_range", "scraped_date", "brokers", "gross_buy", "net_flow").agg(
         F.countDistinct("_traded").alias("trading_days"),
         F.min_by("_open_close", F.col("_traded")).alias("first_close"),
@@ -351,7 +354,7 @@ prices AS (
     first(h.closing_price ORDER BY h.trade_date, h.as_of_date, h.stock_date_key) AS first_close,
     first(h.closing_price ORDER BY h.trade_date DESC, h.as_of_date DESC, h.stock_date_key DESC) AS last_close
   FROM weeks w JOIN history h
-    ON h.stock_symbol = w.symbol AND h.trade_date BETWEEN w.ws AND w.we AND date_diff('day', w.ws, w.we) BETWEEN 0 AND 31
+    ON h.stock_symbol = w.symbol AND h.trade_date BETWEEN w.ws AND w.we
   GROUP BY w.symbol, w.period_range
 )
 SELECT f.symbol, f.period_range, f.scraped_date, f.brokers, f.gross_buy, f.net_flow,

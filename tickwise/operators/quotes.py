@@ -73,9 +73,10 @@ def run_timestamp(raw: DataFrame, run_ts=None) -> Column:
 
 
 def _newest_trade_date_rows(raw: DataFrame) -> DataFrame:
+    """Rows of the newest trade date, filtered by its text so that the file scan skips the rest."""
     dated = raw.withColumn("_td", parse_trade_date(F.col("trade_date")))
-    newest = dated.select(F.max("_td")).scalar()
-    return dated.where(F.col("_td") == newest)
+    newest = dated.select(F.max("_td")).first()[0]
+    return dated.where(F.col("trade_date") == newest.isoformat() if newest else F.lit(False))
 
 
 def _latest_load(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -131,10 +132,9 @@ def closing_rows(rows: DataFrame, by: list[str]) -> DataFrame:
     survive, so a symbol stamped a second before the close drops out. Adds
     ``_as_of_ts``.
 
-    Shuffles: the candidate aggregate (map-side combined over all raw rows),
-    then two windows over its output. That output holds at most one row per
-    symbol and stamp of a group, however many loads and repeats landed, so a
-    group's window partition is bounded by the number of listed symbols.
+    Shuffles: the candidate aggregate (map-side combined over all raw rows), a
+    window over each symbol's few stamps, and the closing stamps of the groups,
+    an aggregate joined back, so that no task holds a whole group.
     """
     candidates = _stamp_candidates(rows, by)
     newest = F.max("loaded_at").over(Window.partitionBy(*by, "stock_symbol"))
@@ -144,8 +144,11 @@ def closing_rows(rows: DataFrame, by: list[str]) -> DataFrame:
         .drop("_latest_load")
         .withColumn("_as_of_ts", parse_wall_time(F.col("as_of_date")))
     )
-    close = F.max("_as_of_ts").over(Window.partitionBy(*by))
-    return latest.withColumn("_close_ts", close).where(F.col("_as_of_ts") == F.col("_close_ts")).drop("_close_ts")
+    closes = latest.groupBy(*[F.col(c).alias(f"_close_{c}") for c in by]).agg(F.max("_as_of_ts").alias("_close_ts"))
+    closing = F.col("_as_of_ts") == F.col("_close_ts")
+    for c in by:
+        closing = closing & F.col(c).eqNullSafe(F.col(f"_close_{c}"))
+    return latest.join(closes, closing).drop("_close_ts", *[f"_close_{c}" for c in by])
 
 
 def type_quotes(raw: DataFrame, loaded_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:

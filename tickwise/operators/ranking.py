@@ -60,9 +60,11 @@ def dense_number(df: DataFrame, order: list[Column], col: str) -> DataFrame:
 
     Range-partitions and sorts by ``order``, counts rows per partition, turns
     the counts (one row per partition) into offsets and adds each row's
-    position inside its partition. No step moves the table to one task.
+    position inside its partition. No step moves the table to one task. The
+    sorted rows are stored in the checkpoint directory first: sorted anew, they
+    could be cut into other partitions than the ones that were counted.
     """
-    sorted_df = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    sorted_df = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     tagged = sorted_df.withColumn("_part", F.shiftright(F.col("_row_id"), 33)).withColumn(
         "_pos", F.col("_row_id") - F.shiftleft(F.col("_part"), 33)

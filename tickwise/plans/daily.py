@@ -32,7 +32,7 @@ DAILY_REPORTS = {
 
 
 def daily_transform(
-    spark: SparkSession, raw_quotes: DataFrame, warehouse: str, run_ts=None, steps_root: str | None = None
+    spark: SparkSession, raw_quotes: DataFrame, warehouse: str, run_ts=None, run_id: str | None = None
 ) -> DataFrame:
     """Stage, snapshot, extend the history, rebuild the daily reports and check the snapshot.
 
@@ -44,10 +44,10 @@ def daily_transform(
     4. every daily report is rebuilt from the stored snapshot;
     5. the snapshot's key must be unique and six columns not NULL; the rule report is stored.
 
-    Completion markers live under ``steps_root`` (default: the warehouse); a
-    new marker folder makes every step run again. Returns the stored snapshot.
+    A run restarted with its ``run_id`` skips the steps it finished; any other
+    run does them all. Returns the stored snapshot.
     """
-    steps = Steps(spark, steps_root or warehouse)
+    steps = Steps(spark, warehouse, run_id)
     ts = run_timestamp(raw_quotes, run_ts)
     snapshot_path = f"{warehouse}/snapshot"
     steps.run("daily.stage", lambda: publish_partitions(stage_quotes(raw_quotes, ts), f"{warehouse}/staging/quotes", "trade_date"))

@@ -46,7 +46,7 @@ def data_quality_run(
         "company": company_dimension(company_fetches),
         "snapshot": spark.read.parquet(snapshot_path),
         "history": spark.read.parquet(history_path),
-        "positions": net_positions(stage_broker_holdings(raw_brokers), newest_only=True),
+        "positions": net_positions(stage_broker_holdings(raw_brokers, incremental=True), newest_only=False),
     }
     report_path = f"{warehouse}/checks/rules"
     replace_table(rule_report(tables), report_path)

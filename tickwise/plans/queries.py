@@ -233,7 +233,7 @@ def stage_broker_holdings(spark: SparkSession, folder: str) -> DataFrame:
 
 def broker_net_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Net weekly quantity per broker and symbol on the newest scrape date."""
-    return brokers.net_positions(brokers.stage_broker_holdings(_brokers(spark, folder)), newest_only=True)
+    return brokers.net_positions(brokers.stage_broker_holdings(_brokers(spark, folder), incremental=True), newest_only=False)
 
 
 def broker_pressure(spark: SparkSession, folder: str) -> DataFrame:

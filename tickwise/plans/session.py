@@ -41,8 +41,8 @@ def cluster_settings(
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
-        "spark.sql.shuffle.partitions": str(min(shuffle_partitions, 200_000)),
-        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 * MB)),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
     }

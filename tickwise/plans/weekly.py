@@ -15,7 +15,6 @@ from tickwise.operators.brokers import (
 from tickwise.plans.workspace import Steps
 from tickwise.schemas import RAW_BROKER_COLUMNS
 from tickwise.sinks import append_above_high_water_mark, append_new_keys, publish_partitions, replace_table
-from tickwise.sources.files import has_data_files
 from tickwise.sources.pages import broker_page_rows
 
 
@@ -26,20 +25,20 @@ class NothingExtracted(RuntimeError):
 def load_broker_pages(spark: SparkSession, pages: DataFrame, warehouse: str) -> DataFrame:
     """Turn landed pages into raw broker rows; store rejects, a dated CSV archive and the rows.
 
-    Rows are appended only for pages not loaded before, so loading the same
-    pages again adds nothing. Raises ``NothingExtracted`` when no page
+    The archive holds the rows of these pages only. Rows are appended only for
+    pages not loaded before, so loading the same pages again adds nothing. Raises ``NothingExtracted`` when no page
     yields a row. Returns the accepted rows with their page id.
     """
     accepted, rejected = broker_page_rows(pages)
+    scrape = f"{warehouse}/raw/broker_pages_now"
     rows_path = f"{warehouse}/raw/broker_page_rows"
     replace_table(rejected, f"{warehouse}/rejects/broker_pages")
-    append_new_keys(spark, accepted, rows_path, "page_id")
-    if not has_data_files(spark, rows_path):
-        raise NothingExtracted("no broker rows could be extracted from the landed pages")
-    loaded = spark.read.parquet(rows_path)
+    replace_table(accepted, scrape)
+    loaded = spark.read.parquet(scrape)
     scrape_day = loaded.select(F.max(F.substring("scraped_at", 1, 10))).first()[0]
     if scrape_day is None:
         raise NothingExtracted("no broker rows could be extracted from the landed pages")
+    append_new_keys(spark, loaded, rows_path, "page_id")
     (
         loaded.select(*RAW_BROKER_COLUMNS)
         .write.mode("overwrite")
@@ -52,15 +51,16 @@ def load_broker_pages(spark: SparkSession, pages: DataFrame, warehouse: str) ->
     return loaded.select("page_id", *RAW_BROKER_COLUMNS)
 
 
-def weekly_broker_run(spark: SparkSession, raw_brokers: DataFrame, warehouse: str, threshold: float = 60) -> DataFrame:
+def weekly_broker_run(spark: SparkSession, raw_brokers: DataFrame, warehouse: str, threshold: float = 60, run_id: str | None = None) -> DataFrame:
     """Summarise the newest scrape date: pressure, top brokers and sentiment per symbol-week.
 
     Steps, each safe to repeat: stage the newest date (replacing its staging
     partition), store the summary, append it to the weekly history only when
-    its date is above the history's newest, and publish it by scrape date.
+    its date is above the history's newest, stamped with the load time as
+    ``loaded_at``, and publish it by scrape date.
     Returns the stored summary.
     """
-    steps = Steps(spark, warehouse)
+    steps = Steps(spark, warehouse, run_id)
     staging = f"{warehouse}/staging/brokers"
     current = f"{warehouse}/weekly/current"
     steps.run("weekly.stage", lambda: publish_partitions(stage_broker_holdings(raw_brokers, incremental=True), staging, "scraped_date"))
@@ -73,7 +73,7 @@ def weekly_broker_run(spark: SparkSession, raw_brokers: DataFrame, warehouse: st
     summary = spark.read.parquet(current).select(*SUMMARY_COLUMNS)
     steps.run(
         "weekly.history",
-        lambda: append_above_high_water_mark(spark, summary, f"{warehouse}/weekly/history", "scraped_date", ["scraped_date"]),
+        lambda: append_above_high_water_mark(spark, summary.withColumn("loaded_at", F.current_timestamp()), f"{warehouse}/weekly/history", "scraped_date", ["scraped_date"]),
     )
     steps.run("weekly.publish", lambda: publish_partitions(summary, f"{warehouse}/lake/broker_summary", "scraped_date"))
     return summary

@@ -28,16 +28,18 @@ def new_warehouse(spark: SparkSession, name: str) -> str:
 
 
 class Steps:
-    """Completion markers of a multi-step job under ``<warehouse>/_steps``.
+    """Completion markers of one run of a job under ``<warehouse>/_steps/<run_id>``.
 
     Every step of the jobs is idempotent on its own (replace, dynamic
-    partition overwrite, keyed appends); the markers only let a restarted
-    job skip steps that already finished.
+    partition overwrite, keyed appends); the markers only let a run that is
+    restarted under its id skip steps that already finished. Without an id the
+    run is a new one, as each scheduled day or week is.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    def __init__(self, spark: SparkSession, warehouse: str, run_id: str | None = None):
         self.spark = spark
-        self.root = f"{warehouse}/_steps"
+        self.run_id = run_id or uuid.uuid4().hex[:12]
+        self.root = f"{warehouse}/_steps/{self.run_id}"
 
     def done(self, step: str) -> bool:
         return path_exists(self.spark, f"{self.root}/{step}")

@@ -49,12 +49,13 @@ def read_broker_csv(spark: SparkSession, path: str) -> DataFrame:
             spark.read.schema(schema)
             .option("header", True)
             .option("encoding", "UTF-8")
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(paths)
             .select("*", F.col("_metadata.file_path").alias("_file"))
         )
         named = {h: F.col(f"_c{i}") for i, h in enumerate(header)}
-        cols = [named.get(c, F.lit("")).alias(c) for c in TEXT_COLUMNS]
+        cols = [F.coalesce(named.get(c, F.lit("")), F.lit("")).alias(c) for c in TEXT_COLUMNS]
         qty = named.get("quantity", F.lit(None).cast("string"))
         parts.append(
             df.select(

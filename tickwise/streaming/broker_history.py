@@ -42,8 +42,8 @@ def apply_broker_batch(spark: SparkSession, batch: DataFrame, batch_id: int, war
     """Store the batch as pending rows, then summarise every date that a later date has closed.
 
     Pending rows are partitioned by scrape day, so summarising reads only the
-    days being closed. Dates summarised by earlier batches are skipped, which
-    keeps a replayed batch from summarising a date twice.
+    days being closed. Dates summarised by earlier batches or by a final flush
+    are skipped, which keeps a replayed batch from summarising a date twice.
     """
     p = paths(warehouse)
     rows = batch.select(*RAW_BROKER_COLUMNS).withColumn("_day", F.substring("scraped_at", 1, 10))
@@ -55,6 +55,9 @@ def apply_broker_batch(spark: SparkSession, batch: DataFrame, batch_id: int, war
     if done is not None:
         finished = done.select(F.date_format("scraped_date", "yyyy-MM-dd").alias("_day")).distinct()
         open_days = open_days.join(finished, "_day", "left_anti")
+    flushed = read_table_or_none(spark, p["final"])
+    if flushed is not None:
+        open_days = open_days.join(flushed.select(F.date_format("scraped_date", "yyyy-MM-dd").alias("_day")).distinct(), "_day", "left_anti")
     pending = _pending_rows(spark, p["pending"], batch_id, open_days)
     dates = open_days.select(F.to_date("_day").alias("scraped_date"))
     write_batch(_summarise(pending, dates, threshold), p["history"], batch_id)
