@@ -61,7 +61,7 @@ def mix_sources(documents: DataFrame, seed: int = 11) -> DataFrame:
     """
     of_source = F.col("source").eqNullSafe(F.col("_source"))
     narrow = documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    expected = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = (
         source_targets(narrow.groupBy("source").agg(F.sum("size").alias("source_size")))
         .withColumns({"_whole": F.floor(expected).cast("int"), "_odds": expected - F.floor(expected)})
@@ -71,7 +71,7 @@ def mix_sources(documents: DataFrame, seed: int = 11) -> DataFrame:
 
     # Random odds over inclusion odds, brought to 0..1 without changing their order.
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    rank = (chance / (1 - chance)) / (F.col("_odds") / (1 - F.col("_odds")))
+    rank = F.try_divide(chance / (1 - chance), F.col("_odds") / (1 - F.col("_odds")))  # null where nothing is sampled
     place = (rank / (1 + rank)).alias("_place")
 
     drawn = narrow.join(_small(targets), of_source).where((F.col("_odds") > 0) & (F.col("size") > 0))

@@ -71,22 +71,21 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
 
     def count(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(tokenizer_file)
-        texts = [t or "" for t in texts.to_pylist()]
-        out = np.zeros(len(texts), np.int64)
+        distinct = texts.dictionary_encode()  # copies are encoded once
+        whole = distinct.dictionary.to_pylist()
+        out = np.zeros(len(whole) + 1, np.int64)
         short: list[int] = []
         held = 0
-        for i, text in enumerate(texts):
+        for i, text in enumerate(whole):
             if len(text) > CHUNK:
                 out[i] = count_tokens(tokenizer, text)
-                continue
-            short.append(i)
-            held += len(text)
-            if held > 1 << 19 or i == len(texts) - 1:
-                out[short] = [len(e) for e in tokenizer.encode_batch([texts[k] for k in short], add_special_tokens=False)]
+            else:
+                short.append(i)
+                held += len(text)
+            if short and (held > 1 << 19 or i == len(whole) - 1):
+                out[short] = [len(e) for e in tokenizer.encode_batch([whole[k] for k in short], add_special_tokens=False)]
                 short, held = [], 0
-        if short:
-            out[short] = [len(e) for e in tokenizer.encode_batch([texts[k] for k in short], add_special_tokens=False)]
-        return pa.array(out)
+        return pa.array(out[distinct.indices.fill_null(len(whole)).to_numpy(zero_copy_only=False)])
 
     return F.arrow_udf(count, "long")(text)
 
