@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts of a label's rows that are ranked on their own before the best of all are chosen.
+PARTS = 16
+
 
 def held_out(doc_id: Column) -> Column:
     """True for the third of all documents that no classifier learns from."""
@@ -18,11 +21,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     agree. Only the chosen ids, at most ``rows`` for each label value, are
     broadcast; the texts stay where they are read.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    parts = Window.partitionBy(label, F.pmod(order[0], F.lit(PARTS))).orderBy(*order)
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .select("doc_id", label)
-        .withColumn("_place", F.row_number().over(order))
+        .withColumn("_place", F.row_number().over(parts))
+        .where(F.col("_place") <= rows)  # so that a common label's rows do not meet in one task
+        .withColumn("_place", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
         .where(F.col("_place") <= rows)
         .drop("_place")
     )
