@@ -29,7 +29,10 @@ def test_spliced_token_counts_equal_whole_encodings(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    whole = lambda t: len(tokenizer.encode(t or "", add_special_tokens=False))
+
+    def whole(text):
+        return len(tokenizer.encode(text or "", add_special_tokens=False))
+
     assert all(r.n == whole(r.text) for r in docs.select("text", token_count(F.col("text"), path).alias("n")).collect())
     rng = random.Random(1)
     parts = ["<|endoftext|>", "éa", "日本語" * 60, "a" * 700, " " * 500, "it's 12345", "plain words here "]
@@ -55,7 +58,9 @@ def test_vector_search_equals_brute_force(spark):
 
 @pytest.mark.parametrize("limit", [1 << 20, 300])
 def test_benchmark_hits_equal_brute_force(spark, docs, no_docs, rows, limit):
-    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+
     items = [("a", rows[2][1]), ("b", " ".join(rows[130][1].split()[20:50]).upper()), ("b", "über straße"), ("c", "the"), ("d", None), (None, "and"), ("e", "!")]
     items += [("f", rows[70][1]), ("g", rows[130][1])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")

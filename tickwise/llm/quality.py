@@ -23,7 +23,7 @@ BINS = 32
 FEATURES = (
     "log_bytes", "capitals", "digits", "line_ends", "sentence_marks", "other_symbols", "non_ascii",
     "bytes_a_word", "distinct_words", "words_with_symbols", "repeated_lines", "letters",
-)
+)
 
 _CLASSES = np.zeros(256, np.int64)
 for _k, _ranges in enumerate(
@@ -84,7 +84,7 @@ def text_measures(texts: pa.Array) -> np.ndarray:
                 np.diff(symbols) / words, 1 - _distinct_share(span_hashes(sums, line_starts, line_ends), line_first), share[:, 7],
             ],
             1,
-        )
+        )
     return out
 
 
