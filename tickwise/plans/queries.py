@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import audit, brokers, companies, daily, dimensions, historical, kpis, quality, quotes
+from tickwise.operators import audit, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, sectors
 from tickwise.plans import companies as company_jobs
 from tickwise.plans import daily as daily_jobs
 from tickwise.plans import master, monitoring, publish, weekly
@@ -418,6 +418,11 @@ def sector_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return daily.sector_breadth(_history(spark, folder), companies.company_dimension(_companies(spark, folder)))
 
 
+def sector_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-over-week change of each sector's share of market turnover."""
+    return sectors.sector_rotation(_history(spark, folder), companies.company_versions(_companies(spark, folder)))
+
+
 def broker_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Share of every symbol-week's traded quantity held by its three most active brokers."""
     return brokers.broker_concentration(brokers.net_positions(brokers.stage_broker_holdings(_brokers(spark, folder)), newest_only=False))
