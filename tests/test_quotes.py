@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tickwise.operators import quotes
+from tickwise.schemas import QUOTE_TEXT_COLUMNS, RAW_QUOTE_SCHEMA
 from tickwise.sources.tables import read_table
 
 
@@ -50,3 +54,21 @@ def test_replay_equals_running_the_daily_job_load_by_load(spark, smoke_dir):
     assert replayed.exceptAll(appended).count() == 0
     assert appended.exceptAll(replayed).count() == 0
     raw.unpersist()
+
+
+def test_replay_of_many_loads_on_one_day(spark):
+    # Made-up loads: two symbols, 50 loads of one day; every fifth load carries a newer stamp.
+    start = dt.datetime(2024, 1, 2, 10)
+    rows = []
+    for i in range(50):
+        stamp = (start + dt.timedelta(minutes=i - i % 5)).isoformat()
+        for symbol in ("AAA", "BBB"):
+            values = dict.fromkeys(QUOTE_TEXT_COLUMNS, "1") | {"stock_symbol": symbol, "as_of_date": stamp, "trade_date": "2024-01-02"}
+            rows.append((*[values[c] for c in QUOTE_TEXT_COLUMNS], start + dt.timedelta(minutes=i)))
+    raw = spark.createDataFrame(rows, RAW_QUOTE_SCHEMA)
+    found = sorted((r.loaded_at.minute, r.as_of_date.minute, r.stock_symbol) for r in quotes.replay_history(raw).collect())
+    assert found == [(i, i, s) for i in range(0, 50, 5) for s in ("AAA", "BBB")]
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    con.register("quote_feed", raw.toArrow())
+    assert_same(quotes.replay_history(raw), con, quotes.QUOTE_REPLAY_SQL)

@@ -225,15 +225,20 @@ def replay_runs(raw: DataFrame, runs: DataFrame, high_water_mark: Column | None
     """History rows appended by a sequence of daily runs, computed in one plan.
 
     ``runs`` holds ``_run`` (the run's load time) and ``_run_td`` (its newest
-    trade date). Run L sees raw rows loaded at or before L; its snapshot comes
-    from rows of ``_run_td``. A run appends when its closing stamp is strictly
-    above every earlier run's (and above ``high_water_mark``, the history's
-    greatest stamp before these runs, when given). Appended rows carry
-    ``loaded_at`` = L.
+    trade date); every load is one run. Run L sees raw rows loaded at or before
+    L; its snapshot comes from rows of ``_run_td``. A run appends when its
+    closing stamp is strictly above every earlier run's (and above
+    ``high_water_mark``, the history's greatest stamp before these runs, when
+    given). Appended rows carry ``loaded_at`` = L.
+
+    Each run reads its own load only. A row of an earlier load was part of that
+    load's run, so its stamp is not above the mark any more: it can neither
+    make this run append nor be appended. Work therefore grows with the rows,
+    however often a date is loaded.
     """
     dated = raw.withColumn("_td", parse_trade_date(F.col("trade_date"))).where(F.col("_td").isNotNull())
     candidates = dated.join(
-        runs, (dated["_td"] == runs["_run_td"]) & (dated["loaded_at"] <= runs["_run"]), "inner"
+        runs, (dated["_td"] == runs["_run_td"]) & (dated["loaded_at"] == runs["_run"]), "inner"
     ).drop("_run_td")
     snaps = closing_rows(candidates, ["_run"])
     closes = snaps.groupBy("_run").agg(F.max("_as_of_ts").alias("_close_ts"))
