@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tickwise.operators.quotes import type_quotes
 from tickwise.schemas import QUOTE_NUMERIC_COLUMNS
 from tickwise.sources import pages, payloads
 from tickwise.sources.broker_csv import read_broker_csv
@@ -60,6 +61,18 @@ def test_odd_payloads(spark):
     assert first["loaded_at"] == t
 
 
+def test_whole_numbers_in_any_notation(spark):
+    # Made-up responses: counts with an exponent or a fraction of zeros must pass the strict integer casts.
+    t = dt.datetime(2024, 1, 2, 17, 0)
+    stock = '{"stockSymbol": "AAA", "volume": 1e3, "noOfTransactions": 12.0, "closingPrice": 10.50, "asOfDate": "2024-01-02T15:00:00", "tradeDate": "2024-01-02"}'
+    rows = payloads.quote_payload_rows(spark.createDataFrame([(1, t, f'{{"result": {{"stocks": [{stock}]}}}}')], PAYLOAD_SCHEMA))
+    typed = type_quotes(rows).first()
+    assert (typed["volume"], typed["no_of_transactions"], typed["closing_price"]) == (1000, 12, Decimal("10.5"))
+    company = '{"result": [{"companyId": 12.0, "companyName": "Alpha", "stockSymbol": "AAA", "sectorId": 3, "sectorName": "Banks"}]}'
+    found = payloads.company_payload_rows(spark.createDataFrame([(1, t, company)], PAYLOAD_SCHEMA)).first()
+    assert (found["company_id"], found["sector_id"]) == (12, 3)
+
+
 def test_company_payloads_skip_empty_responses(spark):
     # Made-up company-list responses: the newest one is empty and must not win.
     older, newer = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)

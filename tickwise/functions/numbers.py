@@ -38,6 +38,11 @@ def plain_number_text(col: Column) -> Column:
     return F.when(col.rlike(_EXPONENT_NUMBER) & widened.isNotNull(), trimmed).otherwise(col)
 
 
+def whole_number_text(col: Column) -> Column:
+    """As ``plain_number_text``, and without a fraction of zeros: ``1e3`` and ``1000.0`` become ``1000``."""
+    return F.regexp_replace(plain_number_text(col), r"^([+-]?[0-9]+)\.0*$", "$1")
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when either side is NULL or the divisor is 0."""
     return F.when(denominator != 0, numerator / denominator)
