@@ -37,6 +37,16 @@ def test_publish_replaces_only_batch_dates(spark):
     assert got == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 20)]
 
 
+def test_failed_replacement_keeps_the_old_table(spark):
+    path = _scratch("replace") + "/table"
+    sinks.replace_table(spark.range(5), path)
+    with pytest.raises(Exception, match="broken"):
+        sinks.replace_table(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    sinks.replace_table(spark.read.parquet(path).where("id > 1"), path)  # a table can be replaced from itself
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [2, 3, 4]
+
+
 def test_high_water_mark_append(spark):
     path = _scratch("hwm") + "/history"
     day1 = spark.createDataFrame([(dt.datetime(2024, 1, 1, 15), "A")], "ts timestamp_ntz, s string")

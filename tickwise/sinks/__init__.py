@@ -9,10 +9,12 @@ several tasks, so a heavy day is never written by a single task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.sources.files import has_data_files
+from tickwise.sources.files import has_data_files, move, path_exists
 
 
 def _gathered(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -26,13 +28,24 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     An empty result replaces the table too, unless ``skip_empty`` is set (as
     for raw loads, where an empty response must leave the table untouched).
     Returns whether the table was written.
+
+    The rows are written to a folder of their own and moved into place once
+    complete, so a failed write leaves the table as it was, and ``df`` may read
+    the table it replaces. The replaced copy moves to ``_replaced`` beside the
+    table and stays there until its owner clears it.
     """
     if skip_empty and df.isEmpty():
         return False
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = _gathered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    writer.parquet(path)
+    spark = df.sparkSession
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    version = f"{name}-{uuid.uuid4().hex[:12]}"
+    written = f"{folder}{slash}_written/{version}"
+    writer = _gathered(df, partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(written)
+    if path_exists(spark, path):
+        move(spark, path, f"{folder}{slash}_replaced/{version}")
+    move(spark, written, path)
+    spark.catalog.refreshByPath(path)
     return True
 
 

@@ -41,6 +41,15 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet; creates parent folders."""
+    fs, from_path = _fs_path(spark, source)
+    _, to_path = _fs_path(spark, target)
+    fs.mkdirs(to_path.getParent())
+    if fs.exists(to_path) or not fs.rename(from_path, to_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """Fully qualified paths of the files in folder ``path`` matching a glob ``pattern``.
 
