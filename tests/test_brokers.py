@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,15 @@ def test_flow_of_a_long_period_has_its_prices(spark):
     ).withColumn("closing_price", F.col("closing_price").cast("decimal(18,4)"))
     row = brokers.broker_flow_vs_return(raw, history).first()
     assert (row.trading_days, row.first_close, row.last_close, round(row.week_return_pct, 6)) == (2, 100, 110, 10)
+
+
+def test_sentiment_at_the_threshold(spark):
+    # Made-up weeks: buyers hold exactly 60 %, just under it, exactly 40 % and none of an empty week.
+    day = dt.date(2024, 1, 5)
+    shares = {"AAA": (600, 400), "BBB": (59999, 40001), "CCC": (400, 600), "DDD": (0, 0)}
+    rows = [(day, s, "2024-01-01 - 2024-01-05", "7", buy, sell, buy - sell) for s, (buy, sell) in shares.items()]
+    positions = spark.createDataFrame(
+        rows, "scraped_date date, symbol string, period_range string, broker_id string, buy_qty long, sell_qty long, net_qty long"
+    )
+    found = {r.symbol: (r.sentiment_status, r.weekly_buy_pressure_pct) for r in brokers.weekly_summary(positions).collect()}
+    assert found == {"AAA": ("BULLISH", 60), "BBB": ("NEUTRAL", 60), "CCC": ("BEARISH", 40), "DDD": ("NEUTRAL", None)}
