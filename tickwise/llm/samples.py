@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Parts of a label's rows that are ranked on their own before the best of all are chosen.
-PARTS = 16
+PARTS = 64
 
 
 def held_out(doc_id: Column) -> Column:
@@ -23,11 +23,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     parts = Window.partitionBy(label, F.pmod(order[0], F.lit(PARTS))).orderBy(*order)
+    enough = 3 * rows // (2 * PARTS) + 50  # hashes spread evenly: a part holds far fewer of the smallest ones
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .select("doc_id", label)
         .withColumn("_place", F.row_number().over(parts))
-        .where(F.col("_place") <= rows)  # so that a common label's rows do not meet in one task
+        .where(F.col("_place") <= enough)  # so that a common label's rows do not meet in one task
         .withColumn("_place", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
         .where(F.col("_place") <= rows)
         .drop("_place")
