@@ -8,10 +8,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.llm import near_duplicates
+from tickwise.llm import near_duplicates, repeated_passages
 from tickwise.llm.decontamination import with_benchmark_hits
 from tickwise.llm.mixing import mix_sources, source_targets
 from tickwise.llm.repeated_passages import remove_repeated_passages
@@ -121,6 +122,20 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, rows):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_long_texts_have_each_anchor_once(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_PLACE_BITS", 10)  # segments of 624 bytes
+    rng = random.Random(5)
+    text = " ".join(str(rng.randrange(10**9)) for _ in range(3000))  # repeats nothing
+
+    def spans(texts):
+        batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["key", "text"])
+        anchors = pa.Table.from_batches(repeated_passages._anchor_rows(1)([batch]))
+        return [k for k, s in zip(*(repeated_passages._equal_surroundings(anchors).column(c).to_pylist() for c in ("key", "spans")), strict=True) if s]
+
+    assert spans([text]) == []
+    assert spans([text, "short", text]) == [0, 2]
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(3)
     for _ in range(200):

@@ -45,7 +45,7 @@ def _lowest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 def find_anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Anchors of all windows that lie within one text; ``key`` is the number of the text."""
     found, sums = [np.zeros(0, _ANCHOR)], prefix_sums(data)
-    segment = (1 << _PLACE_BITS) - LENGTH
+    segment, last = (1 << _PLACE_BITS) - LENGTH, -1
     for base in range(0, max(0, len(data) - LENGTH + 1), segment):
         end = min(len(data), base + segment + LENGTH - 1)
         places = np.arange(base, end - GRAM + 1)
@@ -56,6 +56,8 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         text = np.searchsorted(offsets, starts, "right") - 1
         inside = starts + LENGTH <= offsets[text + 1]
         at, first = np.unique((lowest[inside] & low).astype(np.int64) + base, return_index=True)
+        at, first = at[at > last], first[at > last]  # windows on both sides of a segment's end can share an anchor
+        last = at.max(initial=last)
         text = text[inside][first]
         anchors = np.zeros(len(at), _ANCHOR)
         behind, ahead = np.minimum(at - offsets[text], LENGTH - GRAM), np.minimum(offsets[text + 1] - at, LENGTH)
