@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.decontamination import with_benchmark_hits
-from tickwise.llm.language import UNKNOWN, predict_language, train_language_model
+from tickwise.llm.language import UNKNOWN, has_letter, predict_language, train_language_model
 from tickwise.llm.mixing import mix_sources
 from tickwise.llm.near_duplicates import near_duplicate_components
 from tickwise.llm.sharding import shuffle_into_shards
@@ -18,10 +18,12 @@ from tickwise.plans.workspace import new_warehouse
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in which no learned language stands out."""
+    """Drop texts without letters and, if there are languages to choose from, texts in which none stands out."""
     model = train_language_model(docs)
+    if len(model.languages) < 2:
+        return docs.where(has_letter(F.col("text")))
     found = docs.withColumn("_found", predict_language(F.col("text"), model))
-    least = 1.1 / max(1, len(model.languages))  # a guess among all languages has a score of 1 / their number
+    least = 1.1 / len(model.languages)  # a guess among all languages has a score of 1 / their number
     return found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= least)).select(*docs.columns)
 
 

@@ -164,6 +164,20 @@ def train_language_model(documents: DataFrame, rows: int = 1500) -> LanguageMode
     return LanguageModel(languages, (weights[:-1] * idf[:, None]).astype(np.float32), weights[-1], temperature)
 
 
+def has_letter(text: Column) -> Column:
+    """True for texts with at least one letter, the ones that ``predict_language`` looks at."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        data, offsets = utf8(texts)
+        found = np.zeros(len(texts), bool)
+        for i, j in blocks(offsets):
+            codes, edges = _characters(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            found[i:j] = sums_by_text((codes != 0).astype(np.int64), edges[:-1], edges[1:]) > 0
+        return pa.array(found)
+
+    return F.arrow_udf(find, "boolean")(text)
+
+
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang_pred`` and ``score`` (its probability) for each whole text.
 
