@@ -28,9 +28,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    copies = near_duplicate_components(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate component, the one with the smallest id.
+
+    Rows may share an id or have none, so each is stored with a number of its own first.
+    """
+    path = new_warehouse(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    found = near_duplicate_components(numbered.select(place.alias("doc_id"), "text"))
+    copies = found.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,3 +12,10 @@ import corpus_pipeline
 def test_corpus_of_fewer_than_two_languages_keeps_its_texts(spark, docs, rows, lang):
     kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(lang).cast("string")), "")
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, text, *_ in rows if any(c.isalpha() for c in text or "")]
+
+
+def test_one_row_of_each_near_duplicate_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(40)) for w in ("a", "b", "c"))
+    table = [(1, one), (1, one), (None, two), (None, two), (3, one + " more"), (3, three), (5, two), (None, None)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(table, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (5, two), (3, three), (None, None)], key=str)
