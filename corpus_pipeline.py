@@ -43,14 +43,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is benchmark text."""
-    found = with_benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    packed = docs.select("text", F.struct("*").alias("_document"))  # keeps columns named like the search's results
+    found = with_benchmark_hits(packed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(~F.col("contaminated")).select("_document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source reaches its share of the corpus."""
-    taken = mix_sources(docs).where("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    packed = docs.select("doc_id", "text", "source", F.struct("*").alias("_document"))  # keeps columns named like the mix's results
+    taken = mix_sources(packed).where("copies > 0")
+    return taken.select("_document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
