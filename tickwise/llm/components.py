@@ -1,7 +1,8 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components of a graph that is too large for one machine, and helpers to use them."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = hooked.groupBy("a").agg(F.min("b").alias("m"))
         pairs = hooked.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m")).distinct().checkpoint()
     return pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+
+
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all nodes that the edges ``a, b`` connect one label, the smallest of theirs, in place.
+
+    ``label`` starts as every node's own number and can take more edges later.
+    """
+    while True:
+        a, b = label[a], label[b]
+        apart = a != b
+        if not apart.any():
+            return
+        a, b = np.maximum(a, b)[apart], np.minimum(a, b)[apart]
+        np.minimum.at(label, a, b)
+        while not np.array_equal(shorter := label[label], label):
+            label[:] = shorter
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str, common: int = 1000) -> DataFrame:
+    """Inner join of stored ``rows`` with ``values``, which has one row for each ``key``, whatever share a key holds.
+
+    At most ``common`` keys can each hold more than one in ``common`` rows; their
+    values are broadcast. Only the rows of the other keys are shuffled.
+    """
+    often = rows.groupBy(key).count().where(F.col("count") * common > rows.count()).select(key).checkpoint()
+    held = F.broadcast(values.join(F.broadcast(often), key))
+    return rows.join(held, key).unionByName(rows.join(F.broadcast(often), key, "left_anti").join(values, key))
