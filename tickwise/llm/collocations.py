@@ -28,13 +28,13 @@ from tickwise.plans.workspace import new_warehouse
 LONGEST, LEAST, SHARDS = 4, 30, 4
 #: Words of one stored row, and bytes of text that are numbered at once.
 ROW_WORDS, RUN_BYTES = 1 << 20, 1 << 20
-#: Bits of the filter of frequent phrases.
-FILTER_BITS = 1 << 26
+#: Most bits of the filter of frequent phrases; a small corpus gets one for every second word.
+FILTER_BITS = 1 << 28
 
 _BREAK = byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _WORD = ~(_BREAK | byte_set((0x20, 0x20), (0x09, 0x09)))
 _WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-_STORED = "lang string, carried int, words binary, names array<long>, spelled array<string>, shard int"
+_STORED = "lang string, carried int, size int, words binary, names array<long>, spelled array<string>, shard int"
 
 
 def _runs(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -81,7 +81,7 @@ def _store(row_words: int, run_bytes: int, shards: int) -> Callable[[Iterator[pa
                     spelled[name] = raw[starts[i] : ends[i]].decode()
             if size >= row_words or b == len(data):
                 words = np.concatenate([carried, *held])
-                yield lang, len(carried), words.tobytes(), list(spelled), list(spelled.values())
+                yield lang, len(carried), len(words), words.tobytes(), list(spelled), list(spelled.values())
                 held, spelled, size, carried = [], {}, 0, words[1 - LONGEST :]
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +92,9 @@ def _store(row_words: int, run_bytes: int, shards: int) -> Callable[[Iterator[pa
                 texts = batch.column("text").filter(pc.equal(langs, lang)).drop_null().cast(pa.large_binary())
                 for row in rows(lang, texts):
                     shard = (shard + 1) % shards
-                    kinds = (pa.string(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int32())
+                    kinds = (pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int32())
                     columns = [pa.array([x], kind) for x, kind in zip((*row, shard), kinds, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "carried", "words", "names", "spelled", "shard"])
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "carried", "size", "words", "names", "spelled", "shard"])
 
     return store
 
@@ -181,6 +181,8 @@ def phrase_counts(stored: DataFrame, least: int = LEAST, shards: int = SHARDS, f
     Rarer phrases can be among the rows, with any count below ``least``.
     """
     spark = stored.sparkSession
+    size = stored.agg(F.sum("size")).first()[0] or 0
+    bits = min(filter_bits, 1 << max(16, (size // 2).bit_length()))
     filters, counts = [], None
     for step in range(LONGEST * shards):
         now = filters[-1] if filters else None
@@ -191,7 +193,11 @@ def phrase_counts(stored: DataFrame, least: int = LEAST, shards: int = SHARDS, f
         found = scan.mapInArrow(_count(step < shards, now, before), f"lang string, {', '.join(f'{w} long' for w in _WORDS)}, n long")
         found = found if counts is None else found.union(counts.drop("key"))
         counts = found.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")).withColumn("key", F.xxhash64(*_WORDS)).checkpoint()
-        filters.append(spark.sparkContext.broadcast(_filter(counts.where(f"n >= {least} and w{LONGEST} is null").select("key"), filter_bits)))
+        filters.append(spark.sparkContext.broadcast(_filter(counts.where(f"n >= {least} and w{LONGEST} is null").select("key"), bits)))
+        if before is not None:
+            before.destroy()
+    for held in filters[-shards:]:
+        held.destroy()
     return counts
 
 
