@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.text_arrays import LOWER, byte_set, mix, prefix_sums, span_hashes, word_spans
 from tickwise.plans.workspace import new_warehouse
 
-LONGEST, LEAST, SHARDS = 4, 30, 4
+LONGEST, LEAST, SHARDS = 4, 30, 2
 #: Words of one stored row, and bytes of text that are numbered at once.
 ROW_WORDS, RUN_BYTES = 1 << 20, 1 << 20
 #: Most bits of the filter of frequent phrases; a small corpus gets one for every second word.
@@ -34,7 +34,7 @@ FILTER_BITS = 1 << 28
 _BREAK = byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _WORD = ~(_BREAK | byte_set((0x20, 0x20), (0x09, 0x09)))
 _WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-_STORED = "lang string, carried int, size int, words binary, names array<long>, spelled array<string>, shard int"
+_STORED = "lang string, size int, carried int, new int, words binary, names array<long>, spelled array<string>, shard int"
 
 
 def _runs(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -69,20 +69,23 @@ def _store(row_words: int, run_bytes: int, shards: int) -> Callable[[Iterator[pa
     def rows(lang: str, texts: pa.Array) -> Iterator[tuple]:
         data = LOWER[np.frombuffer(b"\n".join(t.as_buffer() for t in texts), np.uint8)]
         salt = mix(np.frombuffer(lang.encode().ljust(-(-len(lang.encode()) // 8) * 8 + 8, b"\0"), np.uint64)).sum(dtype=np.uint64)
-        held, spelled, size, carried = [], {}, 0, np.zeros(0, np.uint64)
+        held, spelled, new, carried = [], {0: ""}, 0, np.zeros(0, np.uint64)
         for a, b in _runs(data, run_bytes):
             line, names, starts, ends = _numbered(data[a:b], salt)
             held.append(line)
-            size += len(line)
+            new += len(names)
             distinct, first = np.unique(names, return_index=True)
             raw = data[a:b].tobytes()
-            for name, i in zip(distinct.view(np.int64).tolist(), first.tolist(), strict=True):
+            for name, i in zip(distinct.tolist(), first.tolist(), strict=True):
                 if name not in spelled:
                     spelled[name] = raw[starts[i] : ends[i]].decode()
-            if size >= row_words or b == len(data):
+            if new >= row_words or b == len(data):
                 words = np.concatenate([carried, *held])
-                yield lang, len(carried), len(words), words.tobytes(), list(spelled), list(spelled.values())
-                held, spelled, size, carried = [], {}, 0, words[1 - LONGEST :]
+                distinct, codes = np.unique(words, return_inverse=True)
+                codes = codes.astype(np.min_scalar_type(len(distinct)))
+                yield lang, len(words), len(carried), new, codes.tobytes(), distinct.view(np.int64), [spelled[w] for w in distinct.tolist()]
+                held, new, carried = [], 0, words[1 - LONGEST :]
+                spelled = {0: ""} | {w: spelled[w] for w in carried.tolist()}
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
@@ -92,9 +95,9 @@ def _store(row_words: int, run_bytes: int, shards: int) -> Callable[[Iterator[pa
                 texts = batch.column("text").filter(pc.equal(langs, lang)).drop_null().cast(pa.large_binary())
                 for row in rows(lang, texts):
                     shard = (shard + 1) % shards
-                    kinds = (pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int32())
+                    kinds = (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int32())
                     columns = [pa.array([x], kind) for x, kind in zip((*row, shard), kinds, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "carried", "size", "words", "names", "spelled", "shard"])
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "carried", "new", "words", "names", "spelled", "shard"])
 
     return store
 
@@ -137,68 +140,88 @@ def _holds(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _phrases(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Row number and words of each stored row; then, for each length, the keys of all phrases and which of them to count.
+
+    Not counted are those that cross the end of a piece or end in the row before.
+    """
+    for i in range(len(batch)):
+        size, carried, codes = (batch.column(c)[i] for c in ("size", "carried", "words"))
+        names = batch.column("names")[i].values.to_numpy().view(np.uint64)
+        line = names[np.frombuffer(codes.as_buffer(), f"u{len(codes.as_buffer()) // max(1, size.as_py())}")] if size.as_py() else np.zeros(0, np.uint64)
+        found, keys, whole = [], None, np.ones(len(line) + 1, bool)
+        for length in range(1, min(LONGEST, len(line)) + 1):
+            whole = whole[:-1] & (line[length - 1 :] != 0)
+            keys = next_key(line[length - 1 :], None if keys is None else keys[:-1])
+            found.append((keys, whole & (np.arange(len(keys)) + length > carried.as_py())))
+        yield i, line, found
+
+
 def _count(words_too: bool, now, before) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count the phrases that the filter ``now`` activates and that were not active a whole cycle ago."""
 
-    def phrases(line: np.ndarray, carried: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        keys = next_key(line)
-        whole = line != 0
-        for length in range(1, LONGEST + 1):
-            if length > 1:
-                active = _holds(now.value, keys)
-                active = whole[:-1] & whole[1:] & active[:-1] & active[1:]
-                if before is not None:
-                    done = _holds(before.value, keys)
-                    chosen = active & ~(done[:-1] & done[1:])
-                else:
-                    chosen = active
-                whole = whole[:-1] & whole[1:]
-                keys = next_key(line[length - 1 :], keys[:-1])
-            else:
-                chosen = whole if words_too else np.zeros(len(line), bool)
-            at = np.flatnonzero(chosen)
-            at = at[at + length > carried]  # the others end in the row before
-            _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-            yield at[first], n, length
-            if len(keys) < 2 or now is None:
-                return
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                line = np.frombuffer(batch.column("words")[i].as_buffer(), np.uint64)
-                for at, n, length in phrases(line, batch.column("carried")[i].as_py()):
-                    words = [pa.array(line[at + k].view(np.int64)) if k < length else pa.nulls(len(at), pa.int64()) for k in range(LONGEST)]
-                    lang = pa.repeat(batch.column("lang")[i], len(at))
-                    yield pa.RecordBatch.from_arrays([lang, *words, pa.array(n)], ["lang", *_WORDS, "n"])
+            for _, _, lengths in _phrases(batch):
+                chosen = [keys[new] for keys, new in lengths[:1] if words_too]
+                for (shorter, _), (keys, new) in zip(lengths, lengths[1:] if now else [], strict=False):
+                    active = _holds(now.value, shorter)
+                    new = new & active[:-1] & active[1:]
+                    if before:
+                        done = _holds(before.value, shorter)
+                        new &= ~(done[:-1] & done[1:])
+                    chosen.append(keys[new])
+                for keys in chosen:
+                    distinct, n = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return count
 
 
-def phrase_counts(stored: DataFrame, least: int = LEAST, shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``lang, w1 .. w4, key, n``: exact counts of all words and of all phrases that occur ``least`` times or more.
+def _name(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Language and words of the phrases whose keys a filter holds."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, line, lengths in _phrases(batch):
+                for length, (keys, new) in enumerate(lengths[1:], 2):
+                    at = np.flatnonzero(new & _holds(frequent.value, keys))
+                    distinct, first = np.unique(keys[at], return_index=True)
+                    at = at[first]
+                    words = [pa.array(line[at + k].view(np.int64)) if k < length else pa.nulls(len(at), pa.int64()) for k in range(LONGEST)]
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.repeat(batch.column("lang")[i], len(at)), *words], ["key", "lang", *_WORDS])
+
+    return name
+
+
+def frequent_phrases(stored: DataFrame, folder: str, least: int = LEAST, shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
+    """Exact counts ``key, n`` of all words and phrases that occur ``least`` times or more, and ``key, lang, w1 .. w4`` of the phrases.
 
-    Rarer phrases can be among the rows, with any count below ``least``.
+    The counts so far are kept in ``folder`` after each scan, without those that
+    met every shard and stayed rare.
     """
     spark = stored.sparkSession
-    size = stored.agg(F.sum("size")).first()[0] or 0
-    bits = min(filter_bits, 1 << max(16, (size // 2).bit_length()))
+    total = stored.agg(F.sum("new")).first()[0] or 0
+    bits = min(filter_bits, 1 << max(16, (total // 2).bit_length()))
     filters, counts = [], None
     for step in range(LONGEST * shards):
         now = filters[-1] if filters else None
         before = filters[step - shards - 1] if step > shards else None
-        if before is not None and np.array_equal(now.value, before.value):
+        if before and np.array_equal(now.value, before.value):
             break  # no phrase is active any more
-        scan = stored.where(F.col("shard") == step % shards).select("lang", "carried", "words")
-        found = scan.mapInArrow(_count(step < shards, now, before), f"lang string, {', '.join(f'{w} long' for w in _WORDS)}, n long")
-        found = found if counts is None else found.union(counts.drop("key"))
-        counts = found.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")).withColumn("key", F.xxhash64(*_WORDS)).checkpoint()
-        filters.append(spark.sparkContext.broadcast(_filter(counts.where(f"n >= {least} and w{LONGEST} is null").select("key"), bits)))
-        if before is not None:
-            before.destroy()
-    for held in filters[-shards:]:
+        scan = stored.where(F.col("shard") == step % shards).select("size", "carried", "words", "names")
+        found = scan.mapInArrow(_count(step < shards, now, before), "key long, n long").withColumn("since", F.lit(step))
+        found = found if counts is None else found.union(counts)
+        found = found.groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+        found.where((F.col("n") >= least) | (F.col("since") > step + 1 - shards)).write.parquet(f"{folder}/{step}")
+        counts = spark.read.schema("key long, n long, since int").parquet(f"{folder}/{step}")
+        filters.append(spark.sparkContext.broadcast(_filter(counts.where(F.col("n") >= least), bits)))
+    frequent = counts.where(F.col("n") >= least).select("key", "n")
+    named = stored.select("lang", "size", "carried", "words", "names").mapInArrow(_name(filters[-1]), f"key long, lang string, {', '.join(f'{w} long' for w in _WORDS)}")
+    named = named.distinct().join(frequent.select("key"), "key", "left_semi").checkpoint()
+    for held in filters:
         held.destroy()
-    return counts
+    return frequent, named
 
 
 def _parts(words: Column, size: Column) -> Column:
@@ -206,20 +229,18 @@ def _parts(words: Column, size: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), size - 1), lambda k: F.struct(k.alias("cut"), F.xxhash64(F.slice(words, 1, k)).alias("left"), F.xxhash64(F.slice(words, k + 1, size - k)).alias("right")))
 
 
-def score_phrases(counts: DataFrame, least: int = LEAST, cover: int = 80) -> DataFrame:
+def score_phrases(frequent: DataFrame, named: DataFrame, cover: int = 80) -> DataFrame:
     """``lang, words, a, l, r, score`` of the phrases that no longer phrase stands for.
 
     ``a`` is the phrase's count, ``l`` and ``r`` those of its parts at the cut with
     the lowest score, ``floor(2000000 * a / (l + r))``. A phrase goes if a longer
-    one of ``least`` occurrences holds it and has ``cover`` percent of its count.
+    frequent one holds it and has ``cover`` percent of its count.
     """
-    frequent = counts.where(F.col("n") >= least)
     words = F.array_compact(F.array(*_WORDS))
-    phrases = frequent.where("w2 is not null").select("lang", "key", words.alias("words"), F.col("n").alias("a")).withColumn("size", F.size("words"))
-    known = frequent.select("key", "n")
+    phrases = named.join(frequent, "key").select("lang", "key", words.alias("words"), F.col("n").alias("a")).withColumn("size", F.size("words"))
     cuts = phrases.select("lang", "key", "words", "a", F.explode(_parts(F.col("words"), F.col("size"))).alias("c"))
-    left = known.select(F.col("key").alias("_left"), F.col("n").alias("l"))
-    right = known.select(F.col("key").alias("_right"), F.col("n").alias("r"))
+    left = frequent.select(F.col("key").alias("_left"), F.col("n").alias("l"))
+    right = frequent.select(F.col("key").alias("_right"), F.col("n").alias("r"))
     cuts = cuts.join(left, F.col("c.left") == F.col("_left")).join(right, F.col("c.right") == F.col("_right"))
     score = F.expr("cast(cast(2000000 as decimal(18,0)) * cast(a as decimal(20,0)) div (cast(l as decimal(20,0)) + r) as long)")
     scored = cuts.groupBy("lang", "key", "words", "a").agg(F.min(F.struct(score.alias("score"), F.col("c.cut").alias("cut"), "l", "r")).alias("best"))
@@ -240,16 +261,16 @@ def mine_collocations(documents: DataFrame, folder: str, most: int = 2000, least
     at blanks and tabs; ``A-Z`` count as lower case. Documents without a language
     form ``und``; null texts hold no words. ``n`` is the language's number of words.
     Equal scores are ordered by count, then by the phrase's bytes. The numbered
-    corpus is kept in ``folder``.
+    corpus and the counts are kept in ``folder``.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    texts.mapInArrow(_store(row_words, run_bytes, shards), _STORED).write.partitionBy("shard").parquet(folder)
-    stored = spark.read.schema(_STORED).parquet(folder)
-    counts = phrase_counts(stored, least, shards)
-    total = counts.where("w2 is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    texts.mapInArrow(_store(row_words, run_bytes, shards), _STORED).write.partitionBy("shard").parquet(f"{folder}/words")
+    stored = spark.read.schema(_STORED).parquet(f"{folder}/words")
+    frequent, named = frequent_phrases(stored, f"{folder}/counts", least, shards)
+    total = stored.groupBy("lang").agg(F.sum("new").alias("n"))
     order = [F.desc("score"), F.desc("a")]
-    best = score_phrases(counts, least).withColumn("_place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("_place") <= most).checkpoint()
+    best = score_phrases(frequent, named).withColumn("_place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("_place") <= most).checkpoint()
 
     needed = best.select(F.explode("words").alias("name")).distinct()
     spelled = stored.select(F.explode(F.arrays_zip("names", "spelled")).alias("s")).select("s.names", "s.spelled")
