@@ -27,14 +27,14 @@ from tickwise.plans.workspace import new_warehouse
 
 LONGEST, LEAST, SHARDS = 4, 30, 2
 #: Words of one stored row, and bytes of text that are numbered at once.
-ROW_WORDS, RUN_BYTES = 1 << 20, 1 << 20
+ROW_WORDS, RUN_BYTES = 1 << 19, 1 << 20
 #: Most bits of the filter of frequent phrases; a small corpus gets one for every second word.
 FILTER_BITS = 1 << 28
 
 _BREAK = byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _WORD = ~(_BREAK | byte_set((0x20, 0x20), (0x09, 0x09)))
 _WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-_STORED = "lang string, size int, carried int, new int, words binary, names array<long>, spelled array<string>, shard int"
+_STORED = "lang string, place long, size int, carried int, new int, words binary, names array<long>, spelled array<string>, shard int"
 
 
 def _runs(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -88,16 +88,16 @@ def _store(row_words: int, run_bytes: int, shards: int) -> Callable[[Iterator[pa
                 spelled = {0: ""} | {w: spelled[w] for w in carried.tolist()}
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
+        place = TaskContext.get().partitionId() << 32
         for batch in batches:
             langs = pc.fill_null(batch.column("lang"), "und")
             for lang in langs.unique().to_pylist():
                 texts = batch.column("text").filter(pc.equal(langs, lang)).drop_null().cast(pa.large_binary())
                 for row in rows(lang, texts):
-                    shard = (shard + 1) % shards
-                    kinds = (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int32())
-                    columns = [pa.array([x], kind) for x, kind in zip((*row, shard), kinds, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "carried", "new", "words", "names", "spelled", "shard"])
+                    place += 1
+                    kinds = (pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.int32())
+                    columns = [pa.array([x], kind) for x, kind in zip((row[0], place, *row[1:], ((place >> 32) + place) % shards), kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "place", "size", "carried", "new", "words", "names", "spelled", "shard"])
 
     return store
 
@@ -162,7 +162,7 @@ def _count(words_too: bool, now, before) -> Callable[[Iterator[pa.RecordBatch]],
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, lengths in _phrases(batch):
+            for i, _, lengths in _phrases(batch):
                 chosen = [keys[new] for keys, new in lengths[:1] if words_too]
                 for (shorter, _), (keys, new) in zip(lengths, lengths[1:] if now else [], strict=False):
                     active = _holds(now.value, shorter)
@@ -173,19 +173,21 @@ def _count(words_too: bool, now, before) -> Callable[[Iterator[pa.RecordBatch]],
                     chosen.append(keys[new])
                 for keys in chosen:
                     distinct, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["key", "n"])
+                    place = pa.repeat(batch.column("place")[i], len(n))
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n), place], ["key", "n", "place"])
 
     return count
 
 
-def _name(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Language and words of the phrases whose keys a filter holds."""
+def _name(places) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Language and words of phrases, each from the one row that a filter of keys with places holds for it."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, line, lengths in _phrases(batch):
+                place = np.uint64(batch.column("place")[i].as_py())
                 for length, (keys, new) in enumerate(lengths[1:], 2):
-                    at = np.flatnonzero(new & _holds(frequent.value, keys))
+                    at = np.flatnonzero(new & _holds(places.value, next_key(place, next_key(keys))))
                     distinct, first = np.unique(keys[at], return_index=True)
                     at = at[first]
                     words = [pa.array(line[at + k].view(np.int64)) if k < length else pa.nulls(len(at), pa.int64()) for k in range(LONGEST)]
@@ -209,19 +211,20 @@ def frequent_phrases(stored: DataFrame, folder: str, least: int = LEAST, shards:
         before = filters[step - shards - 1] if step > shards else None
         if before and np.array_equal(now.value, before.value):
             break  # no phrase is active any more
-        scan = stored.where(F.col("shard") == step % shards).select("size", "carried", "words", "names")
-        found = scan.mapInArrow(_count(step < shards, now, before), "key long, n long").withColumn("since", F.lit(step))
+        scan = stored.where(F.col("shard") == step % shards).select("place", "size", "carried", "words", "names")
+        found = scan.mapInArrow(_count(step < shards, now, before), "key long, n long, place long").withColumn("since", F.lit(step))
         found = found if counts is None else found.union(counts)
-        found = found.groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+        found = found.groupBy("key").agg(F.sum("n").alias("n"), F.min("place").alias("place"), F.min("since").alias("since"))
         found.where((F.col("n") >= least) | (F.col("since") > step + 1 - shards)).write.parquet(f"{folder}/{step}")
-        counts = spark.read.schema("key long, n long, since int").parquet(f"{folder}/{step}")
+        counts = spark.read.schema("key long, n long, place long, since int").parquet(f"{folder}/{step}")
         filters.append(spark.sparkContext.broadcast(_filter(counts.where(F.col("n") >= least), bits)))
-    frequent = counts.where(F.col("n") >= least).select("key", "n")
-    named = stored.select("lang", "size", "carried", "words", "names").mapInArrow(_name(filters[-1]), f"key long, lang string, {', '.join(f'{w} long' for w in _WORDS)}")
+    frequent = counts.where(F.col("n") >= least)
+    filters.append(spark.sparkContext.broadcast(_filter(frequent.select(F.xxhash64("key", "place").alias("key")), bits)))
+    named = stored.select("lang", "place", "size", "carried", "words", "names").mapInArrow(_name(filters[-1]), f"key long, lang string, {', '.join(f'{w} long' for w in _WORDS)}")
     named = named.distinct().join(frequent.select("key"), "key", "left_semi").checkpoint()
     for held in filters:
         held.destroy()
-    return frequent, named
+    return frequent.select("key", "n"), named
 
 
 def _parts(words: Column, size: Column) -> Column:
