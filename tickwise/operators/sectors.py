@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.companies import valid_on
+
 
 def sector_rotation(history: DataFrame, versions: DataFrame) -> DataFrame:
     """Each sector's share of weekly market turnover and its change from the week before.
@@ -16,12 +18,7 @@ def sector_rotation(history: DataFrame, versions: DataFrame) -> DataFrame:
     NULL in a week without turnover, changes also in the first week.
     """
     traded = history.groupBy("stock_symbol", "trade_date").agg(F.sum("amount").alias("amount"))
-    midnight = F.timestamp_seconds((F.unix_date("trade_date").cast("long") + 1) * 86400)
-    valid = (
-        (F.col("stock_symbol") == F.col("_symbol"))
-        & (F.col("valid_from") < midnight)
-        & (F.col("valid_to").isNull() | (F.col("valid_to") >= midnight))
-    )
+    valid = (F.col("stock_symbol") == F.col("_symbol")) & valid_on(F.col("trade_date"), F.col("valid_from"), F.col("valid_to"))
     named = versions.select(
         F.col("stock_symbol").alias("_symbol"), "valid_from", "valid_to", F.lower(F.trim("sector_name")).alias("sector")
     )

@@ -7,8 +7,11 @@ result read back from storage, so callers get a short lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import daily as reports
+from tickwise.operators.companies import company_versions
+from tickwise.operators.dimensions import CALENDAR_END, CALENDAR_START, dim_date, dim_market, dim_price_band
 from tickwise.operators.quality import RULES, rule_report
 from tickwise.operators.quotes import (
     HISTORY_COLUMNS,
@@ -19,8 +22,10 @@ from tickwise.operators.quotes import (
     stage_quotes,
     with_history_calendar,
 )
+from tickwise.operators.repair import history_differences
+from tickwise.operators.star import FACT_COLUMNS, stock_history_facts
 from tickwise.plans.workspace import Steps
-from tickwise.sinks import append_above_high_water_mark, publish_partitions, replace_table
+from tickwise.sinks import append_above_high_water_mark, publish_partitions, replace_partitions, replace_table
 
 DAILY_REPORTS = {
     "daily_market_summary": reports.daily_market_summary,
@@ -77,6 +82,45 @@ def build_quote_history(spark: SparkSession, raw_quotes: DataFrame, warehouse: s
     return history
 
 
+def repair_history(spark: SparkSession, raw_quotes: DataFrame, warehouse: str) -> DataFrame:
+    """Bring the stored price history in line with all raw rows, and return what differed.
+
+    Late loads and corrections never enter the append-only history. This compares
+    it with the history that all rows give now, stores the differences under
+    ``repairs/history``, and computes and rewrites only the trade dates that differ.
+    A second repair finds nothing; a failed one leaves a readable history.
+    """
+    history, report = f"{warehouse}/history", f"{warehouse}/repairs/history"
+    stored = spark.read.parquet(history).select(*HISTORY_COLUMNS)
+    replace_table(history_differences(stored, quote_history_backfill(raw_quotes)), report)
+    found = spark.read.parquet(report)
+    dates = {r[0] for r in found.select(F.explode(F.array_compact(F.array("trade_date", "stored_date")))).distinct().collect()}
+    if dates:  # at most one for each day of the calendar
+        rows = raw_quotes.where(F.col("trade_date").isin([d.isoformat() for d in dates]))
+        repaired = f"{warehouse}/repairs/rows"
+        replace_table(quote_history_backfill(rows, run_timestamp(raw_quotes)).select(*HISTORY_COLUMNS), repaired)
+        replace_partitions(spark.read.parquet(repaired), history, "trade_date", list(dates))
+    return found.drop("stored_date")
+
+
+def build_stock_facts(spark: SparkSession, raw_quotes: DataFrame, company_fetches: DataFrame, warehouse: str) -> DataFrame:
+    """Write the price history as a star schema and return its fact table.
+
+    The facts are partitioned by trade date; the company, date, market and
+    price-band dimensions beside them hold every key that the facts use.
+    """
+    history = build_quote_history(spark, raw_quotes, warehouse)
+    replace_table(company_versions(company_fetches), f"{warehouse}/star/dim_company")
+    facts = stock_history_facts(history, spark.read.parquet(f"{warehouse}/star/dim_company"))
+    replace_table(facts, f"{warehouse}/star/fct_stock_history", ["trade_date"])
+    first, last = history.agg(F.min("trade_date"), F.max("trade_date")).first()
+    days = (min(first or CALENDAR_START, CALENDAR_START), max(last or CALENDAR_END, CALENDAR_END))
+    replace_table(dim_date(spark, *days), f"{warehouse}/star/dim_date")
+    replace_table(dim_market(history), f"{warehouse}/star/dim_market")
+    replace_table(dim_price_band(spark), f"{warehouse}/star/dim_price_band")
+    return spark.read.schema(facts.schema).parquet(f"{warehouse}/star/fct_stock_history").select(*FACT_COLUMNS)
+
+
 def replay_daily_runs(spark: SparkSession, raw_quotes: DataFrame, warehouse: str) -> DataFrame:
     """Write the history the scheduled daily job builds load by load, and return it."""
     path = f"{warehouse}/history"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import audit, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, sectors
+from tickwise.operators import audit, broker_signals, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, sectors
 from tickwise.plans import companies as company_jobs
 from tickwise.plans import daily as daily_jobs
 from tickwise.plans import master, monitoring, publish, weekly
@@ -426,3 +426,34 @@ def sector_rotation(spark: SparkSession, folder: str) -> DataFrame:
 def broker_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Share of every symbol-week's traded quantity held by its three most active brokers."""
     return brokers.broker_concentration(brokers.net_positions(brokers.stage_broker_holdings(_brokers(spark, folder)), newest_only=False))
+
+
+def _all_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return brokers.net_positions(brokers.stage_broker_holdings(_brokers(spark, folder)), newest_only=False)
+
+
+def broker_accumulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broker's net position in each symbol, added up week by week, with its buying or selling streak."""
+    return broker_signals.broker_accumulation(_all_positions(spark, folder))
+
+
+def broker_sentiment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Price change in the week after each weekly broker sentiment."""
+    return broker_signals.broker_sentiment_backtest(brokers.broker_history_backfill(_brokers(spark, folder)), _history(spark, folder))
+
+
+def broker_trading_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated gain or loss of each broker's clients on their trades so far."""
+    return broker_signals.broker_trading_profit(_all_positions(spark, folder), _history(spark, folder))
+
+
+def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the history load by load, then repair it; returns the rows that differed."""
+    wh = new_warehouse(spark, "repair")
+    daily_jobs.replay_daily_runs(spark, _quotes(spark, folder), wh)
+    return daily_jobs.repair_history(spark, _quotes(spark, folder), wh)
+
+
+def fct_stock_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The price history as a fact table with keys into four dimensions."""
+    return daily_jobs.build_stock_facts(spark, _quotes(spark, folder), _companies(spark, folder), new_warehouse(spark, "star"))

@@ -72,6 +72,24 @@ def publish_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partition_column: str, values: list) -> None:
+    """Make the ``partition_column`` partitions of the given ``values`` hold exactly the rows of ``df``.
+
+    Every other partition stays as it is. A value without rows loses its partition,
+    which moves to ``_replaced`` beside the table. The rows are complete before the
+    first partition changes, so a failed computation leaves the table as it was.
+    """
+    spark = df.sparkSession
+    publish_partitions(df, path, partition_column)
+    held = {r[0] for r in spark.read.parquet(path).select(partition_column).distinct().collect()}
+    empty = held.intersection(values) - {r[0] for r in df.select(partition_column).distinct().collect()}
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    for value in sorted(empty):
+        part = f"{partition_column}={value}"
+        move(spark, f"{path}/{part}", f"{folder}{slash}_replaced/{name}-{uuid.uuid4().hex[:12]}/{part}")
+    spark.catalog.refreshByPath(path)
+
+
 def export_csv_archive(df: DataFrame, root: str, date_column: str) -> None:
     """UTF-8 CSV with a header under ``<root>/date=<value>/``, one folder per date.
 
