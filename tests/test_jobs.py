@@ -165,8 +165,8 @@ def test_payload_stream_ingests_each_payload_once(spark, smoke_dir):
     middle = payloads.select(F.percentile_approx("payload_id", 0.5)).first()[0]
     payloads.where(F.col("payload_id") <= middle).write.mode("append").parquet(landing)
     payload_stream.start_payload_stream(spark, landing, wh).awaitTermination()
-    # The whole table lands again: payloads already ingested must not be appended twice.
-    payloads.write.mode("append").parquet(landing)
+    # The whole table lands again, twice: no payload may be appended a second time.
+    payloads.union(payloads).write.mode("append").parquet(landing)
     payload_stream.start_payload_stream(spark, landing, wh).awaitTermination()
     from tickwise.sources.payloads import quote_payload_rows
 

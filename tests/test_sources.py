@@ -181,3 +181,11 @@ def test_pages_round_trip_broker_rows(spark, small_dir):
     expected = rows.select("broker", "quantity", "type", "symbol", F.trim("period_range").alias("period_range"), "scraped_at")
     got = accepted.select("broker", "quantity", "type", "symbol", "period_range", "scraped_at")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_long_numbers_keep_all_digits(spark):
+    # Made-up responses; the second repeats a key.
+    bodies = ['{"result": {"stocks": [{"stockSymbol": "A ", "amount": 12345678901234567890.25, "volume": 1e3}, {"stockSymbol": "B", "amount": "007"}]}}', '{"result": {"stocks": [{"volume": 1, "volume": 2.0}]}}']
+    table = spark.createDataFrame([(i, dt.datetime(2024, 9, 1), b) for i, b in enumerate(bodies)], "payload_id long, fetched_at timestamp, body string")
+    found = {(r.payload_id, r.stock_symbol, r.amount, r.volume) for r in payloads.quote_payload_rows(table).collect()}
+    assert found == {(0, "A ", "12345678901234567890.25", "1000"), (0, "B", "007", None), (1, None, None, "2")}

@@ -6,6 +6,8 @@ result read back from storage, so callers get a short lineage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ DAILY_REPORTS = {
 }
 
 
+def _rebuild_report(name: str, snapshot: DataFrame, warehouse: str) -> None:
+    replace_table(DAILY_REPORTS[name](snapshot), f"{warehouse}/reports/{name}")
+
+
 def daily_transform(
     spark: SparkSession, raw_quotes: DataFrame, warehouse: str, run_ts=None, run_id: str | None = None
 ) -> DataFrame:
@@ -64,12 +70,9 @@ def daily_transform(
             spark, with_history_calendar(snapshot).select(*HISTORY_COLUMNS), f"{warehouse}/history", "as_of_date", ["trade_date"]
         ),
     )
-    for name, report in DAILY_REPORTS.items():
-        steps.run(f"daily.report.{name}", lambda r=report, n=name: replace_table(r(snapshot), f"{warehouse}/reports/{n}"))
-    steps.run(
-        "daily.check",
-        lambda: replace_table(rule_report({"snapshot": snapshot}, {"snapshot": RULES["snapshot"]}), f"{warehouse}/checks/snapshot"),
-    )
+    rebuilt = {f"daily.report.{n}": partial(_rebuild_report, n, snapshot, warehouse) for n in DAILY_REPORTS}
+    checked = rule_report({"snapshot": snapshot}, {"snapshot": RULES["snapshot"]})
+    steps.run_all(rebuilt | {"daily.check": lambda: replace_table(checked, f"{warehouse}/checks/snapshot")})
     return snapshot
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import audit, broker_signals, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, sectors
 from tickwise.plans import companies as company_jobs
 from tickwise.plans import daily as daily_jobs
-from tickwise.plans import master, monitoring, publish, weekly
+from tickwise.plans import master, monitoring, publish, scheduled, weekly
 from tickwise.plans.workspace import new_warehouse
 from tickwise.sinks import append_new_keys, publish_partitions, read_table_or_none, replace_table
 from tickwise.sources import pages, payloads, warehouse
@@ -457,3 +457,23 @@ def history_repair(spark: SparkSession, folder: str) -> DataFrame:
 def fct_stock_history(spark: SparkSession, folder: str) -> DataFrame:
     """The price history as a fact table with keys into four dimensions."""
     return daily_jobs.build_stock_facts(spark, _quotes(spark, folder), _companies(spark, folder), new_warehouse(spark, "star"))
+
+
+def scheduled_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily workflow once for each landed quote fetch, in one warehouse; one row for each run."""
+    tables = (read_table(spark, folder, t) for t in ("quote_feed", "company_feed", "quote_payloads", "company_payloads"))
+    return scheduled.scheduled_daily_runs(spark, *tables, new_warehouse(spark, "daily_runs"))
+
+
+def scheduled_weekly_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly workflow once for each landed scrape, in one warehouse; returns the weekly history."""
+    return scheduled.scheduled_weekly_runs(spark, _brokers(spark, folder), read_table(spark, folder, "broker_pages"), new_warehouse(spark, "weekly_runs"))
+
+
+def lake_export_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the snapshot and the weekly broker history, export both to the lake and list the published dates."""
+    wh = new_warehouse(spark, "export")
+    daily_jobs.daily_transform(spark, _quotes(spark, folder), wh)
+    history = brokers.broker_history_backfill(_brokers(spark, folder)).withColumn("loaded_at", F.current_timestamp())
+    replace_table(history, f"{wh}/weekly/history", ["scraped_date"])
+    return publish.export_to_lake(spark, wh, f"{wh}/lake")

@@ -22,6 +22,19 @@ class NothingExtracted(RuntimeError):
     """No landed page yielded a single broker row."""
 
 
+def archive_broker_rows(rows: DataFrame, warehouse: str, scrape_day: str) -> None:
+    """Write the raw broker rows of one scrape as a CSV of their own, named for its day."""
+    (
+        rows.select(*RAW_BROKER_COLUMNS)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{warehouse}/archive/broker_holding_{scrape_day}.csv")
+    )
+
+
 def load_broker_pages(spark: SparkSession, pages: DataFrame, warehouse: str) -> DataFrame:
     """Turn landed pages into raw broker rows; store rejects, a dated CSV archive and the rows.
 
@@ -39,15 +52,7 @@ def load_broker_pages(spark: SparkSession, pages: DataFrame, warehouse: str) ->
     if scrape_day is None:
         raise NothingExtracted("no broker rows could be extracted from the landed pages")
     append_new_keys(spark, loaded, rows_path, "page_id")
-    (
-        loaded.select(*RAW_BROKER_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(f"{warehouse}/archive/broker_holding_{scrape_day}.csv")
-    )
+    archive_broker_rows(loaded, warehouse, scrape_day)
     return loaded.select("page_id", *RAW_BROKER_COLUMNS)
 
 

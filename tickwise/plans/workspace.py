@@ -8,6 +8,8 @@ default it is a fresh folder under the session's checkpoint directory
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,8 @@ class Steps:
         if not self.done(step):
             fn()
             self.mark(step)
+
+    def run_all(self, steps: dict[str, Callable[[], object]]) -> None:
+        """Run steps that don't build on each other at the same time, so that small ones share the cluster."""
+        with ThreadPoolExecutor(len(steps)) as pool:
+            list(pool.map(self.run, steps, steps.values()))

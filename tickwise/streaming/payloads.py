@@ -25,11 +25,12 @@ def paths(warehouse: str) -> dict[str, str]:
 def apply_payload_batch(spark: SparkSession, batch: DataFrame, batch_id: int, warehouse: str) -> None:
     """Parse the batch's payloads into raw quote rows and store them under the batch id.
 
-    Payload ids already stored by earlier batches are skipped, so a payload
-    landed twice still contributes once; payloads without stocks add nothing.
+    Payload ids already stored by earlier batches are skipped and repeated ones in
+    the batch dropped, so a payload landed twice still contributes once; payloads
+    without stocks add nothing.
     """
     p = paths(warehouse)
-    rows = quote_payload_rows(batch)
+    rows = quote_payload_rows(batch.dropDuplicates(["payload_id"]))
     earlier = read_batches(spark, p["raw"], before=batch_id)
     if earlier is not None:
         rows = rows.join(earlier.select("payload_id").distinct(), "payload_id", "left_anti")
