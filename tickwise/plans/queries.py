@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import audit, broker_signals, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, sectors
+from tickwise.operators import audit, broker_signals, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, revisions, risk, sectors
 from tickwise.plans import companies as company_jobs
 from tickwise.plans import daily as daily_jobs
-from tickwise.plans import master, monitoring, publish, scheduled, weekly
+from tickwise.plans import master, monitoring, publish, refresh, scheduled, weekly
 from tickwise.plans.workspace import new_warehouse
 from tickwise.sinks import append_new_keys, publish_partitions, read_table_or_none, replace_table
 from tickwise.sources import pages, payloads, warehouse
@@ -477,3 +477,18 @@ def lake_export_run(spark: SparkSession, folder: str) -> DataFrame:
     history = brokers.broker_history_backfill(_brokers(spark, folder)).withColumn("loaded_at", F.current_timestamp())
     replace_table(history, f"{wh}/weekly/history", ["scraped_date"])
     return publish.export_to_lake(spark, wh, f"{wh}/lake")
+
+
+def quote_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each daily quote with the time it was known."""
+    return revisions.quote_revisions(_quotes(spark, folder))
+
+
+def stock_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's beta, market correlation and worst fall."""
+    return risk.stock_risk_profile(_history(spark, folder, keep_stamp_text=True))
+
+
+def historical_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The history's market summary after every load, from running totals."""
+    return refresh.refresh_history_reports(spark, _quotes(spark, folder), new_warehouse(spark, "refresh"))
