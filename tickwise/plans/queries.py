@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import audit, broker_signals, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, revisions, risk, sectors
 from tickwise.plans import companies as company_jobs
 from tickwise.plans import daily as daily_jobs
-from tickwise.plans import master, monitoring, publish, refresh, scheduled, weekly
+from tickwise.plans import master, monitoring, publish, rebuild, refresh, scheduled, weekly
 from tickwise.plans.workspace import new_warehouse
 from tickwise.sinks import append_new_keys, publish_partitions, read_table_or_none, replace_table
 from tickwise.sources import pages, payloads, warehouse
@@ -492,3 +492,8 @@ def stock_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
 def historical_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The history's market summary after every load, from running totals."""
     return refresh.refresh_history_reports(spark, _quotes(spark, folder), new_warehouse(spark, "refresh"))
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Every warehouse table built anew and checked, with what was withheld."""
+    return rebuild.rebuild_warehouse(spark, _quotes(spark, folder), _companies(spark, folder), _brokers(spark, folder), new_warehouse(spark, "rebuild"))
