@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import sentence
 from tickwise.llm.language import predict_language, train_language_model
 from tickwise.llm.quality import predict_quality, train_quality_model
-from tickwise.llm.samples import held_out
+from tickwise.llm.samples import held_out, labelled_sample
 from tickwise.llm.toxicity import predict_severity, train_severity_model
 
 
@@ -53,3 +54,10 @@ def test_quality_of_unseen_documents(spark, docs):
     assert np.mean([(r.s >= 0.5) == bool(r.quality) for r in scored]) > 0.97
     assert all(0 <= r[0] <= 1 for r in docs.select(predict_quality(F.col("text"), model)).collect())
     assert {r[0] for r in docs.select(predict_quality(F.col("text"), train_quality_model(texts, labels.limit(0)))).collect()} == {0.5}
+
+
+def test_repeated_ids_dont_swell_the_sample(spark):
+    texts = spark.range(3000).select((F.col("id") % 10).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("aa").alias("lang"))
+    found = labelled_sample(texts, texts, "lang", 50).collect()
+    kept = [i for i in range(10) if zlib.crc32(str(i).encode()) % 3 != 1]
+    assert sorted(tuple(r) for r in found) == [(i, min(f"text {k}" for k in range(i, 3000, 10)), "aa") for i in kept]

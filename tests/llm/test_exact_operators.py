@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -104,11 +105,13 @@ def test_near_duplicate_components_equal_brute_force(docs, no_docs, rows, monkey
     assert near_duplicates.near_duplicate_components(no_docs).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, no_docs, rows):
+def test_repeated_passages_equal_brute_force(spark, docs, no_docs, rows, tmp_path):
     starts = Counter()
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     for t in texts.values():
         starts.update(t[k : k + 400] for k in range(len(t) - 399))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    digests = {r.doc_id: tuple(r)[1:] for r in repeated_passages.document_repeats(spark, str(tmp_path)).collect()}
     for r in remove_repeated_passages(docs).collect():
         t = texts[r.doc_id]
         gone = np.zeros(len(t) + 1, int)
@@ -119,6 +122,8 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, rows):
         gone = np.cumsum(gone)[:-1] > 0
         assert bytes(r.kept) == np.frombuffer(t, np.uint8)[~gone].tobytes()
         assert (r.n_removed, r.n_spans) == (gone.sum(), np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1))
+        assert digests.pop(r.doc_id) == (len(t), r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
+    assert not digests
     assert remove_repeated_passages(no_docs).count() == 0
 
 
