@@ -185,7 +185,7 @@ def _name(places) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, line, lengths in _phrases(batch):
-                place = np.uint64(batch.column("place")[i].as_py())
+                place = np.array([batch.column("place")[i].as_py()], np.uint64)
                 for length, (keys, new) in enumerate(lengths[1:], 2):
                     at = np.flatnonzero(new & _holds(places.value, next_key(place, next_key(keys))))
                     distinct, first = np.unique(keys[at], return_index=True)
