@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import audit, broker_signals, brokers, companies, daily, dimensions, historical, kpis, quality, quotes, revisions, risk, sectors
 from tickwise.plans import companies as company_jobs
 from tickwise.plans import daily as daily_jobs
-from tickwise.plans import master, monitoring, publish, rebuild, refresh, scheduled, weekly
+from tickwise.plans import forecast, master, monitoring, publish, rebuild, refresh, scheduled, weekly
 from tickwise.plans.workspace import new_warehouse
 from tickwise.sinks import append_new_keys, publish_partitions, read_table_or_none, replace_table
 from tickwise.sources import pages, payloads, warehouse
@@ -442,6 +442,12 @@ def broker_sentiment_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return broker_signals.broker_sentiment_backtest(brokers.broker_history_backfill(_brokers(spark, folder)), _history(spark, folder))
 
 
+def weekly_direction_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each symbol's price rises over the coming week, for the newest fifth of the weeks."""
+    summaries = brokers.broker_history_backfill(_brokers(spark, folder))
+    return forecast.weekly_direction_forecast(spark, _history(spark, folder), summaries, new_warehouse(spark, "forecast"))
+
+
 def broker_trading_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated gain or loss of each broker's clients on their trades so far."""
     return broker_signals.broker_trading_profit(_all_positions(spark, folder), _history(spark, folder))
