@@ -165,6 +165,22 @@ def test_mix_reaches_its_targets(spark, docs, no_docs, rows):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_mix_prefers_longer_texts_and_needs_no_ids(spark):
+    schema = "doc_id long, text string, source string, plan string, _source int"
+    lone = [(None, "w " * 10, "a", "kept", 1)] * 52 + [(None, f"v{i} " * 10, "b", "kept", 1) for i in range(20)] + [(3, "u " * 10, None, "kept", 1)] * 30
+    mixed = mix_sources(spark.createDataFrame(lone, schema)).collect()
+    assert len(mixed) == len(lone) and {(r.plan, r._source) for r in mixed} == {("kept", 1)}
+    for source in ("a", "b", None):
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 30
+
+    texts = [(i, "w " * (20 if i % 2 else 200), "ab"[i % 3 == 0], "", 0) for i in range(3000)]
+    mixed = [r for r in mix_sources(spark.createDataFrame(texts, schema)).collect() if r.source == "b"]
+    short, long = ([r.copies for r in mixed if r.size == n] for n in (20, 200))
+    assert sum(long) / len(long) > 1.2 * sum(short) / len(short) > 0
+    assert abs(sum(r.size * r.copies for r in mixed) - mixed[0].target) <= 200
+
+
 def test_shards_hold_every_record_once(spark, docs, no_docs, rows, tmp_path_factory):
     doubled = docs.union(docs.where("doc_id < 5"))  # repeated records stay repeated
     shuffled = shuffle_into_shards(doubled, shards=7, bucket_bytes=20_000)
