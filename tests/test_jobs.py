@@ -67,6 +67,9 @@ def test_keyed_append_is_idempotent(spark):
     more = spark.createDataFrame([(2, "c"), (3, "d")], "payload_id bigint, v string")
     sinks.append_new_keys(spark, more, path, "payload_id")
     assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == ["a", "b", "c", "d"]
+    again = spark.createDataFrame([(1, "x"), (3, "y"), (4, "e")], "payload_id bigint, v string")
+    sinks.append_new_keys(spark, again, path, "payload_id", since=F.col("v") >= "b")  # finds 1 by its row b
+    assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == ["a", "b", "c", "d", "e"]
 
 
 def test_daily_job_rerun_changes_nothing(spark, smoke_dir):

@@ -114,6 +114,16 @@ def test_broker_pages(spark):
     assert {r["period_range"] for r in accepted.collect()} == {"2024-01-07 to 2024-01-11"}
 
 
+def test_broker_pages_with_open_or_commented_cells(spark):
+    # Made-up tables: end tags left out, rows in sections, and a commented-out cell.
+    unclosed = "<table><tr><th>Broker<td>58<td>7\n<tr><th>Quantity<td>1,200<td> - </table>"
+    mixed = "<table><tbody><TR><TH>Broker</TH><td>1<td><b>2</b></td><!-- <td>3</td> --></TR><tr><th>Quantity<td>5</td><td>6</tbody></table><p>after</p>"
+    accepted, rejected = pages.broker_page_rows(spark.createDataFrame([_page(1, unclosed, mixed)], PAGE_SCHEMA))
+    got = sorted((r["type"], r["broker"], r["quantity"]) for r in accepted.collect())
+    assert got == [("Buy", "58", Decimal(1200)), ("Buy", "7", None), ("Sell", "1", Decimal(5)), ("Sell", "2", Decimal(6))]
+    assert rejected.isEmpty()
+
+
 def test_symbol_menu_tokens(spark):
     # Made-up drop-down markup: a placeholder, padded options, a blank and a look-alike class.
     html = (

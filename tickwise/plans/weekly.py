@@ -48,10 +48,10 @@ def load_broker_pages(spark: SparkSession, pages: DataFrame, warehouse: str) ->
     replace_table(rejected, f"{warehouse}/rejects/broker_pages")
     replace_table(accepted, scrape)
     loaded = spark.read.parquet(scrape)
-    scrape_day = loaded.select(F.max(F.substring("scraped_at", 1, 10))).first()[0]
+    first_scrape, scrape_day = loaded.select(F.min("scraped_at"), F.max(F.substring("scraped_at", 1, 10))).first()
     if scrape_day is None:
         raise NothingExtracted("no broker rows could be extracted from the landed pages")
-    append_new_keys(spark, loaded, rows_path, "page_id")
+    append_new_keys(spark, loaded, rows_path, "page_id", since=F.col("scraped_at") >= F.lit(first_scrape))
     archive_broker_rows(loaded, warehouse, scrape_day)
     return loaded.select("page_id", *RAW_BROKER_COLUMNS)
 

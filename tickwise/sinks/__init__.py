@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.sources.files import has_data_files, move, path_exists
@@ -109,14 +109,20 @@ def export_csv_archive(df: DataFrame, root: str, date_column: str) -> None:
     )
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: str, since: Column | None = None) -> None:
     """Append the rows whose ``key`` the target does not hold yet (all rows for a new target).
 
+    ``since`` is a filter on the target that every stored row sharing a key with the
+    batch passes, such as a landing time not before the batch's first. It reaches the
+    file scan, so the work follows the batch and not all that was ever stored.
+
     A Spark write commits as one job, so a batch is either fully in the target
     or not at all; running the same batch again therefore appends nothing.
     """
     target = read_table_or_none(spark, path)
     if target is not None:
+        if since is not None:
+            target = target.where(since)
         rows = rows.join(target.select(key).distinct(), key, "left_anti")
     append_table(rows, path)
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.text import strip_tags, strip_whitespace
 
-_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-_HEADER = r"(?is)<th\b[^>]*>(.*?)</th>"
-_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
+# End tags of rows and cells are optional in HTML: the next row or cell, or the end of the table, ends them too.
+_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</?tr\b|</?t(?:head|body|foot|able)\b|\z)"
+_HEADER = r"(?is)<th\b[^>]*>(.*?)(?=</?t[hd]\b|\z)"
+_CELL = r"(?is)<td\b[^>]*>(.*?)(?=</?t[hd]\b|\z)"
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _HAS_HEADER = r"(?is)<th\b"
 
 # An <li> whose class attribute holds the drop-down option class as a whole
@@ -30,8 +32,11 @@ def _text(col: Column) -> Column:
 
 
 def table_fields(html: Column) -> Column:
-    """array<struct<name, values>>: the named rows of a transposed table, in document order."""
-    rows = F.regexp_extract_all(html, F.lit(_ROW), 1)
+    """array<struct<name, values>>: the named rows of a transposed table, in document order.
+
+    Commented-out markup is left out.
+    """
+    rows = F.regexp_extract_all(F.regexp_replace(html, _COMMENT, ""), F.lit(_ROW), 1)
     named = F.filter(rows, lambda r: r.rlike(_HAS_HEADER))
     return F.transform(
         named,
