@@ -71,8 +71,8 @@ def test_benchmark_hits_equal_brute_force(spark, docs, no_docs, rows, limit):
         w = words(text)
         for i in range(len(w) - min(13, len(w)) + 1 if w and item else 0):
             patterns[tuple(w[i : i + 13])].add(item)
-    found = with_benchmark_hits(docs, benchmark, limit)
-    assert set(found.columns) == {*docs.columns, "n_words", "n_hit", "contaminated"}
+    found = with_benchmark_hits(docs.withColumns({"_found": F.lit(1), "_more": F.lit(2)}), benchmark, limit)
+    assert set(found.columns) == {*docs.columns, "_found", "_more", "n_words", "n_hit", "contaminated"}
     for r in found.collect():
         w, hit, ids = words(r.text), set(), set()
         for n in {len(p) for p in patterns}:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.columns import free_name
 from tickwise.llm.text_arrays import ALPHANUMERIC, LOWER, blocks, mix, prefix_sums, span_hashes, utf8, word_spans
 
 WINDOW = 13
@@ -157,21 +158,24 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, limit: int =
     A document is contaminated if at least a twentieth of its words lie in
     benchmark passages. Null and empty texts have no words. Benchmark rows
     without an id or a text are ignored; rows that share an id are one item.
-    A benchmark of more than ``limit`` bytes is searched in several passes.
+    A benchmark of more than ``limit`` bytes is searched in several passes, each
+    of which stores its hits before the next begins.
     """
-    first = True
+    found = None
     for items, tables in _passes(benchmark, limit):
-        documents = documents.withColumn("_all" if first else "_more", benchmark_hits(F.col("text"), items, tables))
-        if not first:
-            both = [F.array_union(F.col(f"_all.{c}"), F.col(f"_more.{c}")).alias(c) for c in ("hits", "items")]
-            documents = documents.withColumn("_all", F.struct("_all.n_words", *both)).drop("_more")
-        first = False
-    hit = F.size("_all.hits").cast("long")
-    return (
-        documents.withColumns({"n_words": F.col("_all.n_words"), "n_hit": hit, "items": F.sort_array("_all.items")})
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
-        .drop("_all")
-    )
+        hits = benchmark_hits(F.col("text"), items, tables)
+        if found is None:
+            found = free_name(documents, "_found")
+            documents = documents.withColumn(found, hits)
+            continue
+        # With the hits so far stored, no task needs the tables of two passes.
+        more = free_name(documents, "_more")
+        documents = documents.checkpoint().withColumn(more, hits)
+        both = [F.array_union(f"{found}.{c}", f"{more}.{c}").alias(c) for c in ("hits", "items")]
+        documents = documents.withColumn(found, F.struct(f"{found}.n_words", *both)).drop(more)
+    n_hit = F.size(f"{found}.hits").cast("long")
+    results = {"n_words": F.col(f"{found}.n_words"), "n_hit": n_hit, "items": F.sort_array(f"{found}.items")}
+    return documents.withColumns(results).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).drop(found)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
