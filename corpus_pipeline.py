@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.columns import free_name
 from tickwise.llm.decontamination import with_benchmark_hits
 from tickwise.llm.language import UNKNOWN, has_letter, predict_language, train_language_model
 from tickwise.llm.mixing import mix_sources
@@ -22,9 +23,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if len(model.languages) < 2:
         return docs.where(has_letter(F.col("text")))
-    found = docs.withColumn("_found", predict_language(F.col("text"), model))
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, predict_language(F.col("text"), model))
     least = 1.1 / len(model.languages)  # a guess among all languages has a score of 1 / their number
-    return found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= least)).select(*docs.columns)
+    return found.where((F.col(f"{name}.lang_pred") != UNKNOWN) & (F.col(f"{name}.score") >= least)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +35,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Rows may share an id or have none, so each is stored with a number of its own first.
     """
     path = new_warehouse(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    row = free_name(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
     found = near_duplicate_components(numbered.select(place.alias("doc_id"), "text"))
-    copies = found.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = found.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias(row))
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
