@@ -2,29 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Edges that a task joins into trees at once, about.
+TREE_EDGES = 1 << 20
+
+
+def _trees(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace ``most`` edges of a task at a time by one for each node, to the smallest node they connect it with."""
+
+    def joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [np.concatenate([batch.column(c).to_numpy() for batch in held]) for c in ("a", "b")]
+        names, number = np.unique(np.concatenate(ends), return_inverse=True)
+        label = np.arange(len(names))
+        merge_labels(label, *np.split(number, 2))
+        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(names[label])], ["a", "b"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= most:
+                yield joined(held)
+                held = []
+        if held:
+            yield joined(held)
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, root`` for every node of the undirected edges ``a, b``; the root is the component's smallest node.
+    return join
 
-    Alternates two steps until nothing changes: each node hooks its larger
-    neighbours, then its smaller ones, to the smallest node it knows. The number
-    of rounds grows with the logarithm of the graph. A loop ``a = b`` adds its
-    node.
+
+def connected_components(edges: DataFrame, tree_edges: int = TREE_EDGES) -> DataFrame:
+    """``node, root`` for every node of the undirected edges ``a, b`` (long); the root is the component's smallest node.
+
+    Each task first reduces its own edges to trees of depth one, so chains that lie
+    in one task cost no rounds. Then two steps alternate until nothing changes: each
+    node hooks its larger neighbours, then its smaller ones, to the smallest node it
+    knows. The number of rounds grows with the logarithm of the graph. A loop
+    ``a = b`` adds its node.
     """
-    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+
+    def edge(a: str, b: str) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+
+    pairs = edges.select("a", "b").mapInArrow(_trees(tree_edges), "a long, b long").distinct().checkpoint()  # every node is an ``a``
     seen = None
     while (now := pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()) != seen:
         seen = now
-        both = pairs.union(pairs.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
-        hooked = both.where("b >= a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        hooked = hooked.union(least.select("a", "m")).distinct()
+        both = pairs.select(F.inline(F.array(edge("a", "b"), edge("b", "a"), edge("a", "a"))))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        hooked = both.where("b >= a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = hooked.groupBy("a").agg(F.min("b").alias("m"))
-        pairs = hooked.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m")).distinct().checkpoint()
+        pairs = hooked.join(least, "a").select(F.inline(F.array(edge("b", "m"), edge("a", "m")))).distinct().checkpoint()
     return pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
 
 
