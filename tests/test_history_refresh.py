@@ -43,3 +43,30 @@ def test_refreshes_in_any_steps_give_the_same_reports(spark, smoke_dir, tmp_path
             return sorted(str([round(x, 5) if isinstance(x, float) else x for x in r]) for r in table.collect())
 
         assert values(stored) == values(expected), name
+
+
+def test_summary_refresh_computes_only_dates_with_new_loads(spark, smoke_dir, tmp_path, monkeypatch):
+    raw = read_table(spark, smoke_dir, "quote_feed")
+    loads = [r[0] for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    refresh.refresh_history_summary(spark, raw.where(F.col("loaded_at") <= F.lit(loads[-3])), str(tmp_path))
+
+    computed = []
+    backfill = refresh.quote_history_backfill
+
+    def watched(rows):
+        computed.append(rows.select("trade_date").distinct().count())
+        return backfill(rows)
+
+    monkeypatch.setattr(refresh, "quote_history_backfill", watched)
+    found = refresh.refresh_history_summary(spark, raw, str(tmp_path)).first()
+    expected = historical.history_market_summary(backfill(raw)).first()
+    assert found[1:] == expected[1:]
+    assert abs(found.total_stocks - expected.total_stocks) <= 0.05 * expected.total_stocks
+    late = raw.where(F.col("loaded_at") >= F.lit(loads[-3])).select("trade_date").distinct().count()
+    assert computed[0] <= late < raw.select("trade_date").distinct().count()
+
+
+def test_summary_of_no_rows(spark, smoke_dir, tmp_path):
+    none = read_table(spark, smoke_dir, "quote_feed").limit(0)
+    for _ in range(2):
+        assert tuple(refresh.refresh_history_summary(spark, none, str(tmp_path)).first()) == (0, 0, None, None, None, None, None)

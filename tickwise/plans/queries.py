@@ -145,8 +145,8 @@ def history_market_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_market_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole-history summary with sketch-based distinct counts."""
-    return historical.history_market_summary_approx(_history(spark, folder))
+    """The whole-history summary from totals and symbol sketches of each trade date."""
+    return refresh.refresh_history_summary(spark, _quotes(spark, folder), new_warehouse(spark, "summary"))
 
 
 def history_top_turnover(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators.quotes import HISTORY_COLUMNS, replay_runs, run_schedule
-from tickwise.operators.running_totals import CARRIED, group_totals, merge_totals, reports_from_totals, summaries_by_load, summary_columns
+from tickwise.functions.times import parse_trade_date
+from tickwise.operators.quotes import HISTORY_COLUMNS, quote_history_backfill, replay_runs, run_schedule
+from tickwise.operators.running_totals import CARRIED, date_totals, group_totals, merge_totals, reports_from_totals, summaries_by_load, summary_columns, summary_from_dates
+from tickwise.sinks import read_table_or_none, replace_table
 from tickwise.sources.files import list_subfolders, path_exists
 
 _NOTHING = dict.fromkeys(CARRIED, 0) | {"last_day": None, "newest": None, "mark": None}
@@ -58,3 +60,25 @@ def refresh_history_reports(spark: SparkSession, loads: DataFrame, warehouse: st
     _write(state, f"{path}/state")
     every = spark.read.schema(sums.schema).parquet(*(f"{root}/{k}/loads" for k in [*done, last + 1]))
     return every.select("loaded_at", "appended_rows", *summary_columns())
+
+
+def refresh_history_summary(spark: SparkSession, raw_quotes: DataFrame, warehouse: str) -> DataFrame:
+    """The market summary over the whole history, with an approximate number of symbols.
+
+    Totals and a sketch of the symbols are stored for each trade date. A refresh
+    computes only the dates that loads since the last one have rows of, so late loads
+    and corrections count too. A refresh without new loads gives the same summary.
+    """
+    path = f"{warehouse}/history_dates"
+    stored = read_table_or_none(spark, path)
+    last = None if stored is None else stored.agg(F.max("loaded_at")).first()[0]
+    if last is None:
+        totals = date_totals(quote_history_backfill(raw_quotes))
+    else:
+        day = parse_trade_date(F.col("trade_date"))
+        loaded = raw_quotes.where(F.col("loaded_at") >= F.lit(last)).select(day.alias("day")).where("day is not null").distinct()
+        days = [r.day for r in loaded.collect()]  # at most one for each day of the calendar
+        rows = raw_quotes.where(F.col("trade_date").isin([d.isoformat() for d in days]))
+        totals = stored.where(~F.col("trade_date").isin(days)).unionByName(date_totals(quote_history_backfill(rows)))
+    replace_table(totals.repartition(1), path)  # one small row for each date
+    return summary_from_dates(spark.read.schema(totals.schema).parquet(path))
