@@ -6,7 +6,7 @@ import datetime as dt
 
 from tests.compare import assert_same
 from tickwise.operators.revisions import QUOTE_REVISIONS_SQL, quote_revisions
-from tickwise.operators.risk import STOCK_RISK_PROFILE_SQL, worst_falls
+from tickwise.operators.risk import STOCK_RISK_PROFILE_SQL, market_sensitivity, worst_falls
 from tickwise.plans import queries
 from tickwise.schemas import RAW_QUOTE_SCHEMA
 
@@ -38,3 +38,12 @@ def test_worst_fall(spark):
     history = history.withColumn("closing_price", history.closing_price.cast("decimal(18,4)"))
     found = {r[0]: tuple(x.day if isinstance(x, dt.date) else x for x in r[1:]) for r in worst_falls(history).collect()}
     assert found == {"A": (-50, 3, 4, 6), "B": (0, None, None, None), "C": (-50, 1, 2, None)}
+
+
+def test_symbols_with_equal_returns_have_no_sensitivity(spark):
+    returns = {"A": [1, 2, 4], "B": [0, 0, 0], "C": [3], "D": [None, None]}
+    rows = [(s, day(i + 1), x) for s, values in returns.items() for i, x in enumerate(values)]
+    history = spark.createDataFrame(rows, "stock_symbol string, trade_date date, percent_change int")
+    found = {r.stock_symbol: (r.trading_days, r.beta, r.market_correlation) for r in market_sensitivity(history).collect()}
+    assert {s: found[s] for s in "BCD"} == {"B": (3, None, None), "C": (1, None, None), "D": (2, None, None)}
+    assert found["A"][0] == 3 and 0 < found["A"][2] < 1

@@ -11,17 +11,19 @@ from tickwise.operators.quotes import QUOTE_HISTORY_WITH_TEXT_SQL
 def market_sensitivity(history: DataFrame) -> DataFrame:
     """``stock_symbol, trading_days, beta, market_correlation`` against the mean return of each date.
 
-    Both figures are NULL unless the symbol's and the market's returns vary.
+    Both figures are NULL unless the symbol's and the market's returns vary. The
+    correlation is written out, as ``corr`` fails on a symbol whose returns are all equal.
     """
     market = history.groupBy(F.col("trade_date").alias("_date")).agg(F.avg(F.col("percent_change").cast("double")).alias("_market"))
     rows = history.where("stock_symbol is not null").join(market, F.col("trade_date") == F.col("_date"))
     own = F.col("percent_change").cast("double")
     both = F.when(own.isNotNull(), F.col("_market"))
     varies = (F.min(own) < F.max(own)) & (F.min(both) < F.max(both))
+    covariance, spread = F.covar_samp(own, both), F.stddev_samp(own) * F.stddev_samp(both)
     return rows.groupBy("stock_symbol").agg(
         F.count_distinct("trade_date").alias("trading_days"),
-        F.when(varies, F.try_divide(F.covar_samp(own, both), F.var_samp(both))).alias("beta"),
-        F.when(varies, F.corr(own, both)).alias("market_correlation"),
+        F.when(varies, F.try_divide(covariance, F.var_samp(both))).alias("beta"),
+        F.when(varies, F.try_divide(covariance, spread)).alias("market_correlation"),
     )
 
 
