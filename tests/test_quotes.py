@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
@@ -72,3 +73,29 @@ def test_replay_of_many_loads_on_one_day(spark):
     con.sql("SET TimeZone = 'UTC'")
     con.register("quote_feed", raw.toArrow())
     assert_same(quotes.replay_history(raw), con, quotes.QUOTE_REPLAY_SQL)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_whole_rows_are_shuffled_once(spark, small_dir):
+    raw = read_table(spark, small_dir, "quote_feed")
+    # Load times and stamps by symbol, the closes of the dates, then the rows.
+    assert shuffles(quotes.quote_history_backfill(raw)) == 3
+    # The same for runs, and the schedule's loads in both readings.
+    assert shuffles(quotes.replay_history(raw)) == 5
+
+
+def test_either_spelling_of_the_close_and_malformed_stamps(spark):
+    def quote(stamp, load, symbol="A", volume="1"):  # made up
+        values = {"stock_symbol": symbol, "volume": volume, "as_of_date": stamp, "trade_date": "2024-09-01"}
+        return tuple(values.get(c) for c in RAW_QUOTE_SCHEMA.fieldNames()[:-1]) + (dt.datetime(2024, 9, load),)
+
+    rows = [quote("2024-09-01T15:00:00", 2), quote("2024-09-01 15:00:00", 2), quote("2024-09-01T14:59:59", 2), quote("2024-09-01T15:00:00", 2, volume="0")]
+    rows += [quote("2024-09-01T15:00:00", 1, "B"), quote("2024-09-01T14:00:00", 2, "B"), quote("2024-09-01T15:00:00", 1, None)]
+    replaced = quote("late", 1)
+    found = quotes.quote_history_backfill(spark.createDataFrame([*rows, replaced], RAW_QUOTE_SCHEMA), keep_stamp_text=True).collect()
+    assert sorted((r.stock_symbol or "", r.as_of_text[10], r.volume) for r in found) == [("", "T", 1), ("A", " ", 1), ("A", "T", 0)]
+    with pytest.raises(Exception, match="late"):
+        quotes.quote_history_backfill(spark.createDataFrame([*rows, quote("late", 3)], RAW_QUOTE_SCHEMA)).collect()
