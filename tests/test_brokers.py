@@ -84,3 +84,8 @@ def test_sentiment_at_the_threshold(spark):
     )
     found = {r.symbol: (r.sentiment_status, r.weekly_buy_pressure_pct) for r in brokers.weekly_summary(positions).collect()}
     assert found == {"AAA": ("BULLISH", 60), "BBB": ("NEUTRAL", 60), "CCC": ("BEARISH", 40), "DDD": ("NEUTRAL", None)}
+
+
+def test_summary_shuffles_positions_once_after_scrapes_collapse(raw):
+    plan = brokers.broker_history_backfill(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

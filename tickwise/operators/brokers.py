@@ -1,11 +1,10 @@
 """Weekly broker holdings: staging, net positions, buy/sell pressure, top
 brokers and sentiment.
 
-Shuffle plan: positions are two aggregates (the latest scrape per broker
-and side, then the per-broker sums), each combined on the map side, so
-repeated scrapes collapse before they are shuffled. The weekly summary then
-needs one exchange on (date, symbol), which serves both the broker ranking
-window and the per-period aggregate. A symbol-week holds at most one row per
+Shuffle plan: positions are two aggregates, the latest scrape per broker and
+side (combined on the map side, so repeated scrapes collapse before they are
+shuffled), then the per-broker sums. One exchange on (date, symbol) serves
+these sums, the broker ranking window and the per-period aggregate. A symbol-week holds at most one row per
 listed broker and period, so no window partition grows with the market.
 """
 
@@ -68,7 +67,8 @@ def net_positions(staged: DataFrame, newest_only: bool = True) -> DataFrame:
     unknown sides add 0. ``newest_only`` keeps the newest scrape date only.
 
     Both steps are aggregates, so repeated scrapes and exact repeats collapse
-    on the map side before anything is shuffled.
+    on the map side before anything is shuffled. The sums then run on rows dealt
+    by (date, symbol), which also serves everything computed for a symbol-week.
     """
     rows = staged
     if newest_only:
@@ -84,7 +84,7 @@ def net_positions(staged: DataFrame, newest_only: bool = True) -> DataFrame:
     )
     picked = rows.groupBy(*side_key).agg(latest.alias("_pick")).select(
         *side_key, F.negative(F.col("_pick.neg_qty")).alias("quantity")
-    )
+    ).repartition("scraped_date", "symbol")
     side = F.lower(F.trim(F.col("transaction_type")))
     qty = F.coalesce(F.col("quantity"), F.lit(0).cast("bigint"))
     buy = F.sum(F.when(side == "buy", qty).otherwise(F.lit(0).cast("bigint")))
