@@ -12,6 +12,7 @@ from tickwise import sinks
 from tickwise.operators import brokers, quotes
 from tickwise.plans import daily as daily_jobs
 from tickwise.plans import master, weekly
+from tickwise.plans.publish import publish_dated, read_published
 from tickwise.schemas import QUOTE_TEXT_COLUMNS, RAW_BROKER_COLUMNS
 from tickwise.sources.tables import read_table
 from tickwise.streaming import broker_history, payloads as payload_stream, quote_history
@@ -249,3 +250,14 @@ def test_scheduled_runs_share_one_warehouse(spark, smoke_dir):
         assert {str(r[0]) for r in summary.select("scraped_date").distinct().collect()} == {week}
     history = spark.read.parquet(f"{wh}/weekly/history")
     assert history.select("scraped_date").distinct().count() == 3 and history.where("loaded_at is null").isEmpty()
+
+
+def test_gathered_batch_is_published_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id", "date_add(date'2024-09-01', cast(id % 3 as int)) AS day")
+    sinks.replace_table(rows, f"{tmp_path}/batch", ["day"])
+    batch = spark.read.schema(rows.schema).parquet(f"{tmp_path}/batch")
+    for _ in range(2):
+        publish_dated(batch, f"{tmp_path}/lake", "day", gathered=True)
+    stored = read_published(spark, f"{tmp_path}/lake", rows.schema)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+    assert sorted(p.name for p in (tmp_path / "lake/csv").glob("date=*")) == [f"date=2024-09-0{d}" for d in (1, 2, 3)]
