@@ -252,7 +252,7 @@ def test_scheduled_runs_share_one_warehouse(spark, smoke_dir):
     assert history.select("scraped_date").distinct().count() == 3 and history.where("loaded_at is null").isEmpty()
 
 
-def test_gathered_batch_is_published_without_a_shuffle(spark, tmp_path):
+def test_gathered_batch_is_published_by_date(spark, tmp_path):
     rows = spark.range(6).selectExpr("id", "date_add(date'2024-09-01', cast(id % 3 as int)) AS day")
     sinks.replace_table(rows, f"{tmp_path}/batch", ["day"])
     batch = spark.read.schema(rows.schema).parquet(f"{tmp_path}/batch")
