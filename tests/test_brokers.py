@@ -88,4 +88,19 @@ def test_sentiment_at_the_threshold(spark):
 
 def test_summary_shuffles_positions_once_after_scrapes_collapse(raw):
     plan = brokers.broker_history_backfill(raw)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_holdings_are_not_sorted_before_their_shuffle(raw):
+    plan = brokers.broker_history_backfill(raw)._jdf.queryExecution().executedPlan().toString()
+    before = plan.rpartition("Exchange hashpartitioning")[2]
+    assert "Scan" in before and "Sort" not in before and "Aggregate" not in before
+
+
+def test_top_brokers_with_equal_quantities_and_several_periods(spark):
+    # Made-up positions of one symbol and day; ranks count over both periods.
+    held = [("4", "p", 5), ("2", "p", 5), ("3", "q", 5), (None, "p", -1), ("1", "q", -7), ("9", "p", -7), ("5", "p", -7)]
+    rows = [(dt.date(2024, 1, 5), "A", b, p, max(n, 0), max(-n, 0), n) for b, p, n in held]
+    positions = spark.createDataFrame(rows, "scraped_date date, symbol string, broker_id string, period_range string, buy_qty long, sell_qty long, net_qty long")
+    found = {r.period_range: tuple(r)[3:] for r in brokers.top_brokers(positions).collect()}
+    assert found == {"p": ("2 (5)", None, "4 (5)", None, "5 (7)", "9 (7)"), "q": (None, "3 (5)", None, "1 (7)", None, None)}

@@ -1,11 +1,12 @@
 """Weekly broker holdings: staging, net positions, buy/sell pressure, top
 brokers and sentiment.
 
-Shuffle plan: positions are two aggregates, the latest scrape per broker and
-side (combined on the map side, so repeated scrapes collapse before they are
-shuffled), then the per-broker sums. One exchange on (date, symbol) serves
-these sums, the broker ranking window and the per-period aggregate. A symbol-week holds at most one row per
-listed broker and period, so no window partition grows with the market.
+Shuffle plan: one exchange of the staged rows on (date, symbol) serves the latest
+scrape per broker and side, the per-broker sums, the broker ranking window and the
+per-period aggregate. Nothing is sorted or hashed before it, where a task's share of
+a well compressed file can be many times larger than a shuffle partition. A
+symbol-week holds at most one row per listed broker and period, so no window
+partition grows with the market.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tickwise.operators.quotes import QUOTE_HISTORY_SQL
 POSITION_KEYS = ["scraped_date", "symbol", "broker_id", "period_range"]
 WEEK_KEYS = ["scraped_date", "symbol", "period_range"]
 TOP_BROKERS = 3
+TOP_BROKER_COLUMNS = [f"rank_{i}_{kind}" for kind in ("buyer", "dumper") for i in range(1, TOP_BROKERS + 1)]
 SUMMARY_COLUMNS = [
     "scraped_date",
     "period_range",
@@ -31,8 +33,7 @@ SUMMARY_COLUMNS = [
     "total_sell_qty",
     "weekly_buy_pressure_pct",
     "weekly_sell_pressure_pct",
-    *[f"rank_{i}_buyer" for i in range(1, TOP_BROKERS + 1)],
-    *[f"rank_{i}_dumper" for i in range(1, TOP_BROKERS + 1)],
+    *TOP_BROKER_COLUMNS,
     "sentiment_status",
 ]
 
@@ -66,9 +67,8 @@ def net_positions(staged: DataFrame, newest_only: bool = True) -> DataFrame:
     The sums then normalise the side (lower-case, trimmed): NULL quantities and
     unknown sides add 0. ``newest_only`` keeps the newest scrape date only.
 
-    Both steps are aggregates, so repeated scrapes and exact repeats collapse
-    on the map side before anything is shuffled. The sums then run on rows dealt
-    by (date, symbol), which also serves everything computed for a symbol-week.
+    Both steps run on rows dealt by (date, symbol), which also serves everything
+    computed for a symbol-week.
     """
     rows = staged
     if newest_only:
@@ -82,9 +82,9 @@ def net_positions(staged: DataFrame, newest_only: bool = True) -> DataFrame:
             F.negative(F.col("quantity")).alias("neg_qty"),
         )
     )
-    picked = rows.groupBy(*side_key).agg(latest.alias("_pick")).select(
+    picked = rows.repartition("scraped_date", "symbol").groupBy(*side_key).agg(latest.alias("_pick")).select(
         *side_key, F.negative(F.col("_pick.neg_qty")).alias("quantity")
-    ).repartition("scraped_date", "symbol")
+    )
     side = F.lower(F.trim(F.col("transaction_type")))
     qty = F.coalesce(F.col("quantity"), F.lit(0).cast("bigint"))
     buy = F.sum(F.when(side == "buy", qty).otherwise(F.lit(0).cast("bigint")))
@@ -113,31 +113,31 @@ def broker_pressure(positions: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_brokers(positions: DataFrame) -> DataFrame:
-    """Add buyer and dumper ranks of each broker row within (scrape date, symbol)."""
-    w = Window.partitionBy("scraped_date", "symbol")
-    ties = [F.col("broker_id").asc_nulls_last(), F.col("period_range").asc_nulls_last()]
-    return positions.withColumn(
-        "_buyer_rank", F.row_number().over(w.orderBy(F.col("net_qty").desc(), *ties))
-    ).withColumn("_dumper_rank", F.row_number().over(w.orderBy(F.col("net_qty").asc(), *ties)))
-
-
 def _label(net: Column) -> Column:
     return F.concat(F.col("broker_id"), F.lit(" ("), net.cast("string"), F.lit(")"))
 
 
-def _top_broker_columns(keys_present: Column | None = None) -> list[Column]:
-    cols = []
-    for kind, rank_col, net in (
-        ("buyer", "_buyer_rank", F.col("net_qty")),
-        ("dumper", "_dumper_rank", F.abs(F.col("net_qty"))),
-    ):
+def _with_top_brokers(positions: DataFrame) -> DataFrame:
+    """Add to each broker row the ``rank_..`` labels of its (scrape date, symbol, period).
+
+    Ranks count within (scrape date, symbol). Both follow from one sort, by falling net
+    quantity: seen from its end, equal quantities stand in reverse order as blocks, but
+    keep their order within a block.
+    """
+    group = Window.partitionBy("scraped_date", "symbol")
+    by_net = group.orderBy(F.col("net_qty").desc())
+    in_order = group.orderBy(F.col("net_qty").desc(), F.col("broker_id").asc_nulls_last(), F.col("period_range").asc_nulls_last())
+    ranked = positions.withColumn("_buyer_rank", F.row_number().over(in_order))
+    ranked = ranked.withColumns({"_block_start": F.rank().over(by_net), "_block_end": F.count(F.lit(1)).over(by_net)})
+    below = F.count(F.lit(1)).over(group) - F.col("_block_end")
+    ranked = ranked.withColumn("_dumper_rank", below + F.col("_buyer_rank") - F.col("_block_start") + 1)
+    tops = {}
+    for kind, rank_col, net in (("buyer", "_buyer_rank", F.col("net_qty")), ("dumper", "_dumper_rank", F.abs(F.col("net_qty")))):
         for i in range(1, TOP_BROKERS + 1):
-            label = F.max(F.when(F.col(rank_col) == i, _label(net)))
-            if keys_present is not None:
-                label = F.when(keys_present, label)
-            cols.append(label.alias(f"rank_{i}_{kind}"))
-    return cols
+            holder = F.when(F.col(rank_col) == i, F.struct(F.col("period_range").alias("period"), _label(net).alias("label")))
+            tops[f"rank_{i}_{kind}"] = F.max(holder).over(group)
+    own = {c: F.when(F.col(f"{c}.period").eqNullSafe(F.col("period_range")), F.col(f"{c}.label")) for c in tops}
+    return ranked.withColumns(tops).select(*positions.columns, *[label.alias(c) for c, label in own.items()])
 
 
 def top_brokers(positions: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def top_brokers(positions: DataFrame) -> DataFrame:
     period and NULL for unfilled ranks. No sign filter: a net seller can be a
     top buyer when few brokers traded.
     """
-    return _ranked_brokers(positions).groupBy(*WEEK_KEYS).agg(*_top_broker_columns())
+    return _with_top_brokers(positions).select(*WEEK_KEYS, *TOP_BROKER_COLUMNS).distinct()
 
 
 def _sentiment(threshold: float) -> Column:
@@ -165,17 +165,17 @@ def _sentiment(threshold: float) -> Column:
 def weekly_summary(positions: DataFrame, threshold: float = 60) -> DataFrame:
     """Pressure, top brokers and sentiment per (scrape date, symbol, period).
 
-    One aggregate produces both the totals and the top-broker labels, on the
-    partitioning the ranking window already created. A week whose key has a
+    The labels are part of the grouping key, since all rows of a week share them; so
+    the totals need neither a join nor another sort. A week whose key has a
     NULL part gets NULL broker labels, as an equi-join on the keys would.
     Sentiment is BULLISH when the unrounded buy share reaches ``threshold``
     percent, BEARISH when the sell share does, otherwise NEUTRAL.
     """
     keys_present = F.col("scraped_date").isNotNull() & F.col("symbol").isNotNull() & F.col("period_range").isNotNull()
-    summary = _ranked_brokers(positions).groupBy(*WEEK_KEYS).agg(
+    labelled = _with_top_brokers(positions).withColumns({c: F.when(keys_present, F.col(c)) for c in TOP_BROKER_COLUMNS})
+    summary = labelled.groupBy(*WEEK_KEYS, *TOP_BROKER_COLUMNS).agg(
         F.sum("buy_qty").cast("bigint").alias("total_buy_qty"),
         F.sum("sell_qty").cast("bigint").alias("total_sell_qty"),
-        *_top_broker_columns(keys_present),
     )
     total = F.col("total_buy_qty") + F.col("total_sell_qty")
     return (
@@ -207,7 +207,7 @@ def broker_flow_vs_return(raw: DataFrame, history: DataFrame) -> DataFrame:
     """
     positions = net_positions(stage_broker_holdings(raw), newest_only=False)
     per_scrape = positions.groupBy("symbol", "period_range", "scraped_date").agg(
-        F.countDistinct("broker_id").alias("brokers"),
+        F.count("broker_id").alias("brokers"),  # each broker has one row here
         F.sum("buy_qty").cast("bigint").alias("gross_buy"),
         F.sum("net_qty").cast("bigint").alias("net_flow"),
     )
