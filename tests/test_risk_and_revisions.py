@@ -31,6 +31,11 @@ def test_only_changed_values_open_a_version(spark):
     assert versions == {1: (1, 3, None, 1.5, 5), 2: (3, 5, "closing_price,volume", 1.6, None), 3: (5, None, "closing_price,volume", 1.5, 5)}
 
 
+def test_versions_shuffle_whole_rows_once(spark):
+    plan = quote_revisions(spark.createDataFrame([], RAW_QUOTE_SCHEMA).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_worst_fall(spark):
     closes = {"A": [10, 12, 12, 6, 9, 12, 11], "B": [5, 5, 6], "C": [8, 4, 7], "D": [0]}
     rows = [(s, day(i + 1), "t", c) for s, values in closes.items() for i, c in enumerate(values)]
