@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import duckdb
 import pytest
@@ -87,6 +88,14 @@ def test_whole_rows_are_shuffled_once(spark, small_dir):
     assert shuffles(quotes.replay_history(raw)) == 5
 
 
+def test_histories_are_dealt_out_by_date(spark, small_dir):
+    # A table stored by date then needs no other shuffle.
+    raw = read_table(spark, small_dir, "quote_feed")
+    for rows, group in ((quotes.quote_history_backfill(raw), "_td"), (quotes.replay_history(raw), "_run")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"hashpartitioning\({group}#\d+, \d+\), REPARTITION_BY_COL", plan)
+
+
 def test_either_spelling_of_the_close_and_malformed_stamps(spark):
     def quote(stamp, load, symbol="A", volume="1"):  # made up
         values = {"stock_symbol": symbol, "volume": volume, "as_of_date": stamp, "trade_date": "2024-09-01"}
