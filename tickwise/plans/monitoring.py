@@ -41,7 +41,7 @@ def data_quality_run(
     """
     snapshot_path, history_path = f"{warehouse}/snapshot", f"{warehouse}/history"
     replace_table(market_snapshot(raw_quotes), snapshot_path)
-    replace_table(quote_history_backfill(raw_quotes), history_path, ["trade_date"])
+    replace_table(quote_history_backfill(raw_quotes), history_path, ["trade_date"], gathered=True)
     tables = {
         "company": company_dimension(company_fetches),
         "snapshot": spark.read.parquet(snapshot_path),
@@ -54,7 +54,7 @@ def data_quality_run(
     blocked = {r["table_name"] for r in failed_tables(report).collect()}
     for name, path in (("snapshot", snapshot_path), ("history", history_path)):
         if name not in blocked:
-            publish_partitions(spark.read.parquet(path), f"{warehouse}/lake/{name}", "trade_date")
+            publish_partitions(spark.read.parquet(path), f"{warehouse}/lake/{name}", "trade_date", gathered=name == "history")
     return report
 
 
