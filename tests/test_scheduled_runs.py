@@ -95,3 +95,18 @@ def test_export_lists_published_dates(spark, duck, small_dir, tmp_path):
     assert len(found) == 1 and rows(publish.export_to_lake(spark, wh, lake)) == found
     market_snapshot(raw).limit(0).write.mode("overwrite").parquet(f"{wh}/snapshot")
     assert rows(publish.export_to_lake(spark, wh, lake)) == found  # an empty table leaves the lake as it was
+
+
+def test_daily_run_reads_only_its_own_dates_of_the_history(spark, smoke_dir, tmp_path, monkeypatch):
+    feed, companies, quotes, lists = (read_table(spark, smoke_dir, t) for t in ("quote_feed", "company_feed", "quote_payloads", "company_payloads"))
+    wh = str(tmp_path)
+    scheduled.start_daily_warehouse(spark, feed, companies, wh)
+    before = spark.read.parquet(f"{wh}/history").count()
+    dates = sorted(p.name for p in (tmp_path / "history").glob("trade_date=*"))
+    for file in (tmp_path / "history" / dates[0]).glob("*.parquet"):
+        file.write_bytes(b"made up: not a Parquet file, so reading this date fails")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    fetched = quotes.select(F.min(F.unix_micros("fetched_at"))).first()[0]
+    scheduled.scheduled_daily_run(spark, fetched, None, quotes, lists, wh)
+    run = scheduled.daily_run_report(spark, wh).first()
+    assert run.appended_rows > 0 and run.history_rows == before + run.appended_rows
