@@ -104,3 +104,9 @@ def test_top_brokers_with_equal_quantities_and_several_periods(spark):
     positions = spark.createDataFrame(rows, "scraped_date date, symbol string, broker_id string, period_range string, buy_qty long, sell_qty long, net_qty long")
     found = {r.period_range: tuple(r)[3:] for r in brokers.top_brokers(positions).collect()}
     assert found == {"p": ("2 (5)", None, "4 (5)", None, "5 (7)", "9 (7)"), "q": (None, "3 (5)", None, "1 (7)", None, None)}
+
+
+def test_sentiment_alone_ranks_no_brokers(raw):
+    summary = brokers.broker_history_backfill(raw)
+    plan = summary.select("symbol", "sentiment_status")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "collect_list" not in plan

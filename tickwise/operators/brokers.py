@@ -113,31 +113,41 @@ def broker_pressure(positions: DataFrame) -> DataFrame:
     )
 
 
-def _label(net: Column) -> Column:
-    return F.concat(F.col("broker_id"), F.lit(" ("), net.cast("string"), F.lit(")"))
+def _weekly_totals(positions: DataFrame) -> DataFrame:
+    """Totals and the ``rank_..`` labels of each (scrape date, symbol, period).
 
+    Ranks count within (scrape date, symbol), by net quantity, ties by broker then
+    period. The three first of a date are among the three first of its periods, so only
+    those are compared across periods. Without the labels, a query skips all ranking.
+    """
+    broker = [F.col("broker_id").isNull().alias("no_broker"), F.col("broker_id").alias("broker")]
+    weeks = positions.groupBy(*WEEK_KEYS).agg(
+        F.sum("buy_qty").cast("bigint").alias("total_buy_qty"),
+        F.sum("sell_qty").cast("bigint").alias("total_sell_qty"),
+        F.collect_list(F.struct(F.col("net_qty").alias("order"), *broker)).alias("_by_net"),
+    )
 
-def _with_top_brokers(positions: DataFrame) -> DataFrame:
-    """Add to each broker row the ``rank_..`` labels of its (scrape date, symbol, period).
+    def firsts(falling: bool) -> Column:
+        def ranked(r: Column) -> Column:
+            order = F.negative(r["order"]) if falling else r["order"]
+            return F.struct(order.alias("order"), r["no_broker"].alias("no_broker"), r["broker"].alias("broker"))
+
+        def dated(r: Column) -> Column:
+            return F.struct(r["order"], r["no_broker"], r["broker"], F.col("period_range").isNull().alias("no_period"), F.col("period_range").alias("period"))
+
+        return F.transform(F.slice(F.sort_array(F.transform("_by_net", ranked)), 1, TOP_BROKERS), dated)
 
-    Ranks count within (scrape date, symbol). Both follow from one sort, by falling net
-    quantity: seen from its end, equal quantities stand in reverse order as blocks, but
-    keep their order within a block.
-    """
     group = Window.partitionBy("scraped_date", "symbol")
-    by_net = group.orderBy(F.col("net_qty").desc())
-    in_order = group.orderBy(F.col("net_qty").desc(), F.col("broker_id").asc_nulls_last(), F.col("period_range").asc_nulls_last())
-    ranked = positions.withColumn("_buyer_rank", F.row_number().over(in_order))
-    ranked = ranked.withColumns({"_block_start": F.rank().over(by_net), "_block_end": F.count(F.lit(1)).over(by_net)})
-    below = F.count(F.lit(1)).over(group) - F.col("_block_end")
-    ranked = ranked.withColumn("_dumper_rank", below + F.col("_buyer_rank") - F.col("_block_start") + 1)
-    tops = {}
-    for kind, rank_col, net in (("buyer", "_buyer_rank", F.col("net_qty")), ("dumper", "_dumper_rank", F.abs(F.col("net_qty")))):
+    labels = {}
+    for kind, falling in (("buyer", True), ("dumper", False)):
+        tops = F.slice(F.sort_array(F.flatten(F.collect_list(f"_{kind}s").over(group))), 1, TOP_BROKERS)
+        weeks = weeks.withColumn(f"_{kind}s", firsts(falling)).withColumn(f"_{kind}s", tops)
         for i in range(1, TOP_BROKERS + 1):
-            holder = F.when(F.col(rank_col) == i, F.struct(F.col("period_range").alias("period"), _label(net).alias("label")))
-            tops[f"rank_{i}_{kind}"] = F.max(holder).over(group)
-    own = {c: F.when(F.col(f"{c}.period").eqNullSafe(F.col("period_range")), F.col(f"{c}.label")) for c in tops}
-    return ranked.withColumns(tops).select(*positions.columns, *[label.alias(c) for c, label in own.items()])
+            top = F.get(f"_{kind}s", F.lit(i - 1))
+            net = F.negative(top["order"]) if falling else F.abs(top["order"])
+            label = F.concat(top["broker"], F.lit(" ("), net.cast("string"), F.lit(")"))
+            labels[f"rank_{i}_{kind}"] = F.when(top["period"].eqNullSafe(F.col("period_range")), label)
+    return weeks.select(*WEEK_KEYS, "total_buy_qty", "total_sell_qty", *[label.alias(c) for c, label in labels.items()])
 
 
 def top_brokers(positions: DataFrame) -> DataFrame:
@@ -148,7 +158,7 @@ def top_brokers(positions: DataFrame) -> DataFrame:
     period and NULL for unfilled ranks. No sign filter: a net seller can be a
     top buyer when few brokers traded.
     """
-    return _with_top_brokers(positions).select(*WEEK_KEYS, *TOP_BROKER_COLUMNS).distinct()
+    return _weekly_totals(positions).select(*WEEK_KEYS, *TOP_BROKER_COLUMNS)
 
 
 def _sentiment(threshold: float) -> Column:
@@ -165,18 +175,13 @@ def _sentiment(threshold: float) -> Column:
 def weekly_summary(positions: DataFrame, threshold: float = 60) -> DataFrame:
     """Pressure, top brokers and sentiment per (scrape date, symbol, period).
 
-    The labels are part of the grouping key, since all rows of a week share them; so
-    the totals need neither a join nor another sort. A week whose key has a
-    NULL part gets NULL broker labels, as an equi-join on the keys would.
+    A week whose key has a NULL part gets NULL broker labels, as an equi-join on the
+    keys would.
     Sentiment is BULLISH when the unrounded buy share reaches ``threshold``
     percent, BEARISH when the sell share does, otherwise NEUTRAL.
     """
     keys_present = F.col("scraped_date").isNotNull() & F.col("symbol").isNotNull() & F.col("period_range").isNotNull()
-    labelled = _with_top_brokers(positions).withColumns({c: F.when(keys_present, F.col(c)) for c in TOP_BROKER_COLUMNS})
-    summary = labelled.groupBy(*WEEK_KEYS, *TOP_BROKER_COLUMNS).agg(
-        F.sum("buy_qty").cast("bigint").alias("total_buy_qty"),
-        F.sum("sell_qty").cast("bigint").alias("total_sell_qty"),
-    )
+    summary = _weekly_totals(positions).withColumns({c: F.when(keys_present, F.col(c)) for c in TOP_BROKER_COLUMNS})
     total = F.col("total_buy_qty") + F.col("total_sell_qty")
     return (
         summary.withColumn("weekly_buy_pressure_pct", _pressure(F.col("total_buy_qty"), total))

@@ -18,6 +18,9 @@ def weekly_direction_forecast(spark: SparkSession, history: DataFrame, summaries
     """Learn from the first four fifths of the history's weeks and forecast all cases of the others."""
     history.select("stock_symbol", "trade_date", "closing_price").write.parquet(f"{warehouse}/closes")
     history = spark.read.parquet(f"{warehouse}/closes")
+    # Stored, so that the period labels are parsed once for each summary and not for each raw row.
+    summaries.select("symbol", "period_range", "scraped_date", "sentiment_status").write.parquet(f"{warehouse}/sentiments")
+    summaries = spark.read.parquet(f"{warehouse}/sentiments")
     weekly_cases(history, summaries).write.parquet(f"{warehouse}/weekly_cases")
     cases = spark.read.parquet(f"{warehouse}/weekly_cases")
     learned_to = week_at(history, LEARNED)
