@@ -110,3 +110,10 @@ def test_sentiment_alone_ranks_no_brokers(raw):
     summary = brokers.broker_history_backfill(raw)
     plan = summary.select("symbol", "sentiment_status")._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "collect_list" not in plan
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, raw, monkeypatch):
+    each = raw.count() // (spark.sparkContext.defaultParallelism + 5)
+    monkeypatch.setattr("tickwise.functions.partitions.ROWS_EACH", each)
+    positions = brokers.net_positions(brokers.stage_broker_holdings(raw), newest_only=False)
+    assert positions.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism + 5

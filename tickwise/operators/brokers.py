@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import percent_change
+from tickwise.functions.partitions import deal_out
 from tickwise.functions.sql import rounded_ratio_sql
 from tickwise.functions.times import parse_scrape_time, period_bounds
 from tickwise.operators.quotes import QUOTE_HISTORY_SQL
@@ -82,7 +83,7 @@ def net_positions(staged: DataFrame, newest_only: bool = True) -> DataFrame:
             F.negative(F.col("quantity")).alias("neg_qty"),
         )
     )
-    picked = rows.repartition("scraped_date", "symbol").groupBy(*side_key).agg(latest.alias("_pick")).select(
+    picked = deal_out(rows, rows, "scraped_date", "symbol").groupBy(*side_key).agg(latest.alias("_pick")).select(
         *side_key, F.negative(F.col("_pick.neg_qty")).alias("quantity")
     )
     side = F.lower(F.trim(F.col("transaction_type")))
