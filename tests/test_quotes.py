@@ -108,3 +108,10 @@ def test_either_spelling_of_the_close_and_malformed_stamps(spark):
     assert sorted((r.stock_symbol or "", r.as_of_text[10], r.volume) for r in found) == [("", "T", 1), ("A", " ", 1), ("A", "T", 0)]
     with pytest.raises(Exception, match="late"):
         quotes.quote_history_backfill(spark.createDataFrame([*rows, quote("late", 3)], RAW_QUOTE_SCHEMA)).collect()
+
+
+def test_more_quotes_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    raw, cores = read_table(spark, small_dir, "quote_feed"), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("tickwise.functions.partitions.ROWS_EACH", raw.count() // (cores + 5))
+    for history in (quotes.quote_history_backfill(raw), quotes.replay_history(raw)):
+        assert history.rdd.getNumPartitions() >= cores + 5
